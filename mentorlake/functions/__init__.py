@@ -4,6 +4,8 @@ from mentorlake.functions.columns import (
     EPOCH_NTZ,
     days_interval,
     epoch_micros,
+    floor_div,
+    instant_micros,
     minute_boundaries,
     parse_event_time,
     pct,
@@ -15,6 +17,8 @@ __all__ = [
     "EPOCH_NTZ",
     "days_interval",
     "epoch_micros",
+    "floor_div",
+    "instant_micros",
     "minute_boundaries",
     "parse_event_time",
     "pct",

@@ -87,3 +87,15 @@ def pct(numerator: Column | str, denominator: Column | str, digits: int = 1, zer
     )
     value = (scaled.cast("double") / F.lit(float(scale))).cast("double")
     return F.when(d == 0, F.lit(zero).cast("double")).otherwise(value)
+
+
+def floor_div(col: Column | str, divisor: int) -> Column:
+    """Integer division rounded toward minus infinity, exact for any long."""
+    c = F.col(col) if isinstance(col, str) else col
+    return ((c - F.pmod(c, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
+
+
+def instant_micros(col: Column | str) -> Column:
+    """Microseconds since the epoch of a zoned timestamp (an instant)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.unix_micros(c)

@@ -143,3 +143,110 @@ def rebooking_by_horizons(
             )
         )
     return parts[0].unionByName(parts[1]).orderBy("variant", "horizon_days", F.col("tier").asc_nulls_last())
+
+
+def any_mentor_users(sessions: DataFrame, mentors: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """One row per user: first-session tier, both first rows and the rebooked flag."""
+    firsts = first_two(sessions_with_tier(sessions, mentors), VARIANT_KEYS[ANY_MENTOR], carry=["mentor_id"])
+    return firsts.select(
+        "user_id", F.col("first.tier").alias("tier"), "first", "second", rebooked_within(horizon_days).alias("rebooked")
+    )
+
+
+def _rates(users: DataFrame, group: Sequence[str]) -> DataFrame:
+    return rate_by(users, group, F.col("rebooked"), "total_users")
+
+
+def rebooking_by_mentor(sessions: DataFrame, sheet: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Same-mentor rebooking per listed mentor (each session row counted once)."""
+    listed = sheet.where(F.col("mentor_id").isNotNull()).select("mentor_id").distinct()
+    rows = sessions.join(listed, "mentor_id", "left_semi").withColumn("tier", F.lit(None).cast("string"))
+    firsts = first_two(rows, VARIANT_KEYS[SAME_MENTOR])
+    return rate_by(firsts, ["mentor_id"], rebooked_within(horizon_days), "total_pairs")
+
+
+def _user_attribute(users: DataFrame, value: F.Column, name: str) -> DataFrame:
+    return users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(value.alias(name))
+
+
+def rebooking_by_signup_month(sessions: DataFrame, mentors: DataFrame, users: DataFrame) -> DataFrame:
+    """Any-mentor rebooking by signup month (earliest listed signup date) and first tier."""
+    months = _user_attribute(users, F.trunc(F.min("signup_date"), "month"), "signup_month")
+    joined = any_mentor_users(sessions, mentors).join(months, "user_id", "left")
+    return _rates(joined, ["signup_month", "tier"])
+
+
+def rebooking_by_company(sessions: DataFrame, mentors: DataFrame, users: DataFrame) -> DataFrame:
+    """Any-mentor rebooking per paying company (smallest listed company id), with sessions."""
+    companies = _user_attribute(users, F.min("company_id"), "company_id")
+    per_user_sessions = (
+        sessions_with_tier(sessions, mentors)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count_distinct("session_id").alias("sessions"))
+    )
+    joined = (
+        any_mentor_users(sessions, mentors)
+        .join(companies, "user_id", "left")
+        .join(per_user_sessions, "user_id", "left")
+    )
+    return (
+        joined.groupBy("company_id")
+        .agg(
+            F.count(F.lit(1)).alias("total_users"),
+            F.count_if(F.col("rebooked")).alias("rebooked"),
+            F.sum("sessions").alias("sessions"),
+        )
+        .select(
+            "company_id",
+            F.col("total_users").cast("bigint").alias("total_users"),
+            F.col("rebooked").cast("bigint").alias("rebooked"),
+            pct("rebooked", "total_users").alias("rebooking_rate_pct"),
+            F.coalesce(F.col("sessions"), F.lit(0)).cast("bigint").alias("sessions"),
+        )
+    )
+
+
+def rebooking_by_user_status(sessions: DataFrame, mentors: DataFrame, users: DataFrame) -> DataFrame:
+    """Any-mentor rebooking split by the user's export status (trimmed, lower-cased)."""
+    clean = F.lower(F.regexp_replace(F.col("status"), r"^\s+|\s+$", ""))
+    statuses = _user_attribute(users, F.collect_set(clean), "_statuses")
+    joined = any_mentor_users(sessions, mentors).join(statuses, "user_id", "left")
+    status = (
+        F.when(F.coalesce(F.size("_statuses"), F.lit(0)) <= 0, F.lit("unknown"))
+        .when(F.size("_statuses") == 1, F.col("_statuses")[0])
+        .otherwise(F.lit("conflicting"))
+    )
+    return _rates(joined.withColumn("status", status), ["status", "tier"])
+
+
+def tier_transition_counts(sessions: DataFrame, mentors: DataFrame, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Users with a second session: moves from first to second tier, same mentor, within horizon."""
+    users = any_mentor_users(sessions, mentors, horizon_days).where(F.col("second").isNotNull())
+    return users.groupBy(F.col("first.tier").alias("first_tier"), F.col("second.tier").alias("second_tier")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("users"),
+        F.count_if(F.col("first.mentor_id") == F.col("second.mentor_id")).cast("bigint").alias("same_mentor"),
+        F.count_if(F.col("rebooked")).cast("bigint").alias("within_30_days"),
+    )
+
+
+WILSON_Z = 1.959964
+
+
+def wilson_intervals(rates: DataFrame, total: str = "total_pairs", z: float = WILSON_Z) -> DataFrame:
+    """95 % Wilson score interval of each row's rebooking rate, in percent, unrounded."""
+    n = F.col(total).cast("double")
+    k = F.col("rebooked").cast("double")
+    p = k / n
+    z2 = F.lit(z * z)
+    denom = F.lit(1.0) + z2 / n
+    centre = (p + z2 / (F.lit(2.0) * n)) / denom
+    half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n + z2 / (F.lit(4.0) * n * n)) / denom
+    return rates.select(
+        "tier",
+        F.col(total).cast("bigint").alias(total),
+        F.col("rebooked").cast("bigint").alias("rebooked"),
+        (p * 100).alias("rate_pct"),
+        ((centre - half) * 100).alias("lower_pct"),
+        ((centre + half) * 100).alias("upper_pct"),
+    )
