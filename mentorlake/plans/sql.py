@@ -672,3 +672,8 @@ SELECT tier, total_pairs, rebooked, 100 * p AS rate_pct,
               + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n)) AS upper_pct
 FROM p
 """
+
+ARCHIVE_EVENTS_BY_DAY_SQL = f"""
+SELECT CAST(event_timestamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows
+FROM ({RAW_EVENTS_SQL}) GROUP BY 1
+"""

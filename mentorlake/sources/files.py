@@ -53,12 +53,11 @@ def sniff_json_layout(spark: SparkSession, path: str) -> str:
     stream = fs.open(p)
     try:
         while True:
-            buf = bytearray(_SNIFF_BYTES)
-            n = stream.read(buf)
-            if n is None or n <= 0:
+            chunk = bytes(stream.readNBytes(_SNIFF_BYTES))
+            if not chunk:
                 return "lines"
-            for ch in bytes(buf[:n]).decode("utf-8", errors="ignore"):
-                if not ch.isspace() and ch != "﻿":
+            for ch in chunk.decode("utf-8", errors="ignore"):
+                if not ch.isspace() and ch != "\ufeff":
                     return "array" if ch == "[" else "lines"
     finally:
         stream.close()
@@ -90,6 +89,8 @@ def read_users_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
