@@ -225,3 +225,21 @@ def rebooking_rate_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     return rb.wilson_intervals(rb.rebooking_by_tier(m.fct_sessions, m.dim_mentors, rb.SAME_MENTOR)).orderBy(
         F.col("tier").asc_nulls_last()
     )
+
+
+# --- graph and resampling --------------------------------------------------------------
+
+
+def mentor_communities(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mentors grouped into communities connected through shared users."""
+    from mentorlake.operators.graph import mentor_components
+
+    return mentor_components(spark, Model(spark, input_dir).fct_sessions)
+
+
+def tier_gap_bootstrap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """95 % bootstrap interval of the Gold minus Silver any-mentor rebooking rate."""
+    from mentorlake.operators.bootstrap import gap_interval
+
+    m = Model(spark, input_dir)
+    return gap_interval(spark, rb.any_mentor_users(m.fct_sessions, m.dim_mentors))
