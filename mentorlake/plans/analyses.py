@@ -243,3 +243,22 @@ def tier_gap_bootstrap(spark: SparkSession, input_dir: str) -> DataFrame:
 
     m = Model(spark, input_dir)
     return gap_interval(spark, rb.any_mentor_users(m.fct_sessions, m.dim_mentors))
+
+
+# --- models ----------------------------------------------------------------------------
+
+
+def churn_risk_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Churn classifier trained on user history; every listed user scored."""
+    from mentorlake.operators.models_ml import churn_risk
+
+    m = Model(spark, input_dir)
+    return churn_risk(m.dim_users, m.raw_events, m.fct_sessions, m.dim_mentors)
+
+
+def rebooking_propensity_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Chance that a first session leads to a second within 30 days; every first session scored."""
+    from mentorlake.operators.models_ml import rebooking_propensity
+
+    m = Model(spark, input_dir)
+    return rebooking_propensity(m.fct_sessions, m.dim_mentors, m.dim_users, m.fct_booking_events)
