@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentorlake.functions import pct
@@ -87,6 +87,20 @@ def unknown_event_mentors(raw_events: DataFrame, mentors: DataFrame) -> DataFram
     return not_in(raw_events, "mentor_id", ParentKeys.of(mentors, "mentor_id"))
 
 
+def unknown_event_mentor_count(raw_events: DataFrame, mentors: DataFrame) -> DataFrame:
+    """One row: raw events whose mentor id is not on the sheet, and WARNING or PASS.
+
+    Events are counted per mentor id first, so only one row per distinct id meets the
+    membership test however large the log is.
+    """
+    per_mentor = raw_events.groupBy("mentor_id").agg(F.count(F.lit(1)).alias("n"))
+    flagged = flag_not_in(per_mentor, "mentor_id", ParentKeys.of(mentors, "mentor_id"), "unknown")
+    total = flagged.agg(F.sum(F.when(F.col("unknown"), F.col("n")).otherwise(F.lit(0))).alias("unknown_mentor_events"))
+    return total.select(
+        F.coalesce(F.col("unknown_mentor_events"), F.lit(0)).cast("bigint").alias("unknown_mentor_events")
+    ).select("unknown_mentor_events", status_column(F.col("unknown_mentor_events")).alias("status"))
+
+
 def count_summary(violations: DataFrame, count_name: str, bad: str = WARNING) -> DataFrame:
     """One row: the number of violation rows and the status."""
     n = F.count(F.lit(1)).cast("bigint")
@@ -133,14 +147,3 @@ def quality_report(
         F.lit("session_mentors").alias("check_name"), "violations", "status"
     )
     return neg.unionByName(orph).unionByName(ment)
-
-
-class QualityGateFailed(RuntimeError):
-    """Raised after reporting when a FAIL-level check failed."""
-
-
-def enforce(report_rows: list, spark: SparkSession | None = None) -> None:
-    """Raise `QualityGateFailed` if any reported check is FAIL (call after reporting)."""
-    failed = [r["check_name"] for r in report_rows if r["status"] == FAIL]
-    if failed:
-        raise QualityGateFailed(f"quality gate failed: {', '.join(failed)}")

@@ -53,21 +53,21 @@ def resolve_ends(
     the end's time).
     """
     ev = raw_events.select("event_id", "user_id", "mentor_id", "event_timestamp", "event_type")
-    starts = _keyed(ev.where(F.col("event_type") == start_type))
     ends_all = ev.where(F.col("event_type") == end_type)
-    ends = _keyed(ends_all)
-
-    bucket = F.to_date("event_timestamp").alias("bucket")
-    start_struct = F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("id"))
+    # Starts and ends come from one scan: `kind` 0 marks a start, 1 an end.
+    marks = _keyed(ev.where(F.col("event_type").isin(start_type, end_type))).select(
+        *_PAIR,
+        F.to_date("event_timestamp").alias("bucket"),
+        F.col("event_timestamp").alias("t"),
+        F.when(F.col("event_type") == start_type, F.lit(0)).otherwise(F.lit(1)).alias("kind"),
+        F.col("event_id").alias("id"),
+    )
+    start_struct = F.struct(F.col("t"), F.col("id"))
     no_start = F.lit(None).cast(_START)
+    own = F.when(F.col("kind") == 0, start_struct).otherwise(no_start)
 
     # 1. Latest start per (pair, bucket); end-only buckets take part so they get a carry.
-    per_bucket = (
-        starts.select(*_PAIR, bucket, start_struct.alias("s"))
-        .unionByName(ends.select(*_PAIR, bucket, no_start.alias("s")))
-        .groupBy(*_PAIR, "bucket")
-        .agg(F.max("s").alias("last_s"))
-    )
+    per_bucket = marks.groupBy(*_PAIR, "bucket").agg(F.max(own).alias("last_s"))
     earlier = Window.partitionBy(*_PAIR).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*_PAIR, "bucket", F.max("last_s").over(earlier).alias("s")).where(
         F.col("s").isNotNull()
@@ -75,39 +75,15 @@ def resolve_ends(
 
     # 2. Sweep each (pair, bucket): carried start first, then events by time, starts
     #    before ends at equal time, then id.
-    rows = (
-        carried.select(
-            *_PAIR,
-            "bucket",
-            F.lit(0).alias("phase"),
-            F.lit(None).cast("timestamp_ntz").alias("t"),
-            F.lit(0).alias("kind"),
-            F.lit(None).cast("string").alias("id"),
-            "s",
-        )
-        .unionByName(
-            starts.select(
-                *_PAIR,
-                bucket,
-                F.lit(1).alias("phase"),
-                F.col("event_timestamp").alias("t"),
-                F.lit(0).alias("kind"),
-                F.col("event_id").alias("id"),
-                start_struct.alias("s"),
-            )
-        )
-        .unionByName(
-            ends.select(
-                *_PAIR,
-                bucket,
-                F.lit(1).alias("phase"),
-                F.col("event_timestamp").alias("t"),
-                F.lit(1).alias("kind"),
-                F.col("event_id").alias("id"),
-                no_start.alias("s"),
-            )
-        )
-    )
+    rows = carried.select(
+        *_PAIR,
+        "bucket",
+        F.lit(0).alias("phase"),
+        F.lit(None).cast("timestamp_ntz").alias("t"),
+        F.lit(0).alias("kind"),
+        F.lit(None).cast("string").alias("id"),
+        "s",
+    ).unionByName(marks.select(*_PAIR, "bucket", F.lit(1).alias("phase"), "t", "kind", "id", own.alias("s")))
     upto = (
         Window.partitionBy(*_PAIR, "bucket")
         .orderBy("phase", "t", "kind", "id")
@@ -225,55 +201,81 @@ def fifo_sessions(
     strictly before end j and P_j the number of starts closed after it.  Then
     P_j = min(P_{j-1} + 1, A_j), whose closed form P_j = j + min(0, min_{i<=j}(A_i - i))
     is a running minimum: end j closes start number P_j exactly when P_j > P_{j-1}.
-    So the queue becomes two window passes and an equi-join, with no per-row state.
+
+    The running counts and minimum decompose over day buckets: a sweep within each
+    (pair, day) gives local counts and a local minimum, a window over the pair's per-day
+    summaries (one row per day) carries the earlier days' totals in, and an equi-join on
+    (pair, start rank) pairs each closing end with its start.  A hot pair is spread over
+    its days.
     """
     ev = raw_events.select("event_id", "user_id", "mentor_id", "event_timestamp", "event_type")
     starts_all = ev.where(F.col("event_type") == start_type)
-    starts = _keyed(starts_all)
-    ends = _keyed(ev.where(F.col("event_type") == end_type))
-
-    by_pair_time = Window.partitionBy(*_PAIR).orderBy("event_timestamp", "event_id")
-    ranked_starts = starts.withColumn("rank", F.row_number().over(by_pair_time))
-
-    sweep = starts.select(*_PAIR, "event_timestamp", "event_id", F.lit(1).alias("kind")).unionByName(
-        ends.select(*_PAIR, "event_timestamp", "event_id", F.lit(0).alias("kind"))
+    # k = 1 for a start, 0 for an end: ends sort first at equal time, so a running count
+    # of starts at an end counts only strictly earlier starts.
+    marks = _keyed(ev.where(F.col("event_type").isin(start_type, end_type))).select(
+        *_PAIR,
+        F.to_date("event_timestamp").alias("bucket"),
+        F.col("event_timestamp").alias("t"),
+        F.when(F.col("event_type") == start_type, F.lit(1)).otherwise(F.lit(0)).alias("k"),
+        F.col("event_id").alias("id"),
     )
-    # Ends sort before starts at equal time: A_j counts starts strictly earlier.
-    order = Window.partitionBy(*_PAIR).orderBy("event_timestamp", "kind", "event_id")
+    order = Window.partitionBy(*_PAIR, "bucket").orderBy("t", "k", "id")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    counted = sweep.select(
-        *_PAIR,
-        "event_timestamp",
-        "event_id",
-        "kind",
-        F.sum(F.col("kind")).over(upto).alias("a"),
-        F.sum(1 - F.col("kind")).over(upto).alias("j"),
+    counted = marks.select(
+        "*",
+        F.sum("k").over(upto).alias("a_loc"),
+        F.sum(1 - F.col("k")).over(upto).alias("j_loc"),
+    )
+    slack = F.when(F.col("k") == 0, F.col("a_loc") - F.col("j_loc"))
+    local = counted.select(
+        "*", F.min(slack).over(upto).alias("m_now_loc"), F.min(slack).over(before).alias("m_before_loc")
+    )
+
+    summary = local.groupBy(*_PAIR, "bucket").agg(
+        F.sum("k").alias("n_s"), F.sum(1 - F.col("k")).alias("n_e"), F.min(slack).alias("m_loc")
     )
-    slack = F.when(F.col("kind") == 0, F.col("a") - F.col("j"))
-    progressed = counted.select(
+    by_day = Window.partitionBy(*_PAIR).orderBy("bucket")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    totals = summary.select(
         *_PAIR,
-        "event_timestamp",
-        "kind",
-        "j",
-        F.min(slack).over(upto).alias("m_now"),
-        F.min(slack).over(before).alias("m_before"),
-    ).where(F.col("kind") == 0)
-    closes = progressed.select(
+        "bucket",
+        "m_loc",
+        F.coalesce(F.sum("n_s").over(earlier), F.lit(0)).alias("s_before"),
+        F.coalesce(F.sum("n_e").over(earlier), F.lit(0)).alias("e_before"),
+    )
+    carry = totals.select(
         *_PAIR,
-        F.col("event_timestamp").alias("ended_at"),
-        (F.col("j") + F.least(F.lit(0), F.col("m_now"))).alias("p_now"),
-        (F.col("j") - 1 + F.least(F.lit(0), F.coalesce(F.col("m_before"), F.lit(0)))).alias("p_before"),
-    ).where(F.col("p_now") > F.col("p_before"))
+        "bucket",
+        "s_before",
+        "e_before",
+        F.min(F.col("s_before") - F.col("e_before") + F.col("m_loc")).over(earlier).alias("m_carry"),
+    )
+    joined = local.join(carry, [*_PAIR, "bucket"])
 
-    paired = ranked_starts.join(
-        closes.select(*_PAIR, F.col("p_now").alias("rank"), "ended_at"), [*_PAIR, "rank"], "left"
+    offset = F.col("s_before") - F.col("e_before")
+    j = F.col("e_before") + F.col("j_loc")
+    m_now = F.least(F.col("m_carry"), offset + F.col("m_now_loc"))
+    m_before = F.least(F.col("m_carry"), offset + F.col("m_before_loc"))
+    closes = (
+        joined.where(F.col("k") == 0)
+        .select(
+            *_PAIR,
+            F.col("t").alias("ended_at"),
+            (j + F.least(F.lit(0), m_now)).alias("p_now"),
+            (j - 1 + F.least(F.lit(0), F.coalesce(m_before, F.lit(0)))).alias("p_before"),
+        )
+        .where(F.col("p_now") > F.col("p_before"))
+        .select(*_PAIR, F.col("p_now").alias("rank"), "ended_at")
     )
-    keyed_rows = paired.select(
-        F.col("event_id").alias("session_id"),
+    ranked_starts = joined.where(F.col("k") == 1).select(
         *_PAIR,
-        F.col("event_timestamp").alias("started_at"),
-        "ended_at",
+        F.col("id").alias("session_id"),
+        F.col("t").alias("started_at"),
+        (F.col("s_before") + F.col("a_loc")).alias("rank"),
+    )
+    keyed_rows = ranked_starts.join(closes, [*_PAIR, "rank"], "left").select(
+        "session_id", *_PAIR, "started_at", "ended_at"
     )
     unkeyed_rows = starts_all.where(
         F.col("user_id").isNull() | F.col("mentor_id").isNull() | F.col("event_timestamp").isNull()

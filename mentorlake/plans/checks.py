@@ -22,7 +22,7 @@ def _report(name: str, rows: DataFrame) -> DataFrame:
 def check_event_mentors(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row: raw events naming a mentor id missing from the sheet, and the status."""
     m = Model(spark, input_dir)
-    return q.count_summary(q.unknown_event_mentors(m.raw_events, m.raw_mentors), "unknown_mentor_events")
+    return q.unknown_event_mentor_count(m.raw_events, m.raw_mentors)
 
 
 def check_negative_durations(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -36,3 +36,11 @@ def rebooking_by_horizon(spark: SparkSession, input_dir: str) -> DataFrame:
     """Both rebooking rates for horizons of 7, 14, 30, 60 and 90 days."""
     m = Model(spark, input_dir)
     return rebooking_by_horizons(m.fct_sessions, m.dim_mentors)
+
+
+def retention_answer(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per variant: the three tier rates, Gold over Silver, and whether Gold retains best."""
+    from mentorlake.operators.rebooking import retention_answer as answer
+
+    m = Model(spark, input_dir)
+    return answer(rebooking_by_variant(m.fct_sessions, m.dim_mentors))

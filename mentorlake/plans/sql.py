@@ -677,3 +677,18 @@ ARCHIVE_EVENTS_BY_DAY_SQL = f"""
 SELECT CAST(event_timestamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows
 FROM ({RAW_EVENTS_SQL}) GROUP BY 1
 """
+
+RETENTION_ANSWER_SQL = f"""
+WITH r AS ({RETENTION_REPORT_SQL}),
+w AS (
+    SELECT variant,
+           max(rebooking_rate_pct) FILTER (WHERE tier = 'Gold') AS gold_rate_pct,
+           max(rebooking_rate_pct) FILTER (WHERE tier = 'Silver') AS silver_rate_pct,
+           max(rebooking_rate_pct) FILTER (WHERE tier = 'Bronze') AS bronze_rate_pct
+    FROM r GROUP BY variant
+)
+SELECT variant, gold_rate_pct, silver_rate_pct, bronze_rate_pct,
+       CASE WHEN silver_rate_pct > 0 THEN round(gold_rate_pct / silver_rate_pct, 2) END AS gold_over_silver,
+       gold_rate_pct > silver_rate_pct AND gold_rate_pct > bronze_rate_pct AS gold_retains_best
+FROM w
+"""

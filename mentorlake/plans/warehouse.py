@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 
 from mentorlake.operators.ingest import clean_events, clean_users, load_mentors
 from mentorlake.operators.models import booking_facts, dim_mentors, dim_users
-from mentorlake.operators.quality import (
-    FAIL,
-    WARNING,
-    count_summary,
-    quality_report,
-    unknown_event_mentors,
-)
+from mentorlake.operators.quality import FAIL, WARNING, quality_report, unknown_event_mentor_count
 from mentorlake.operators.rebooking import rebooking_by_variant
 from mentorlake.operators.sessions import build_sessions
 from mentorlake.session import new_run_dir
@@ -70,10 +64,7 @@ def ingest(spark: SparkSession, input_dir: str, store: TableStore, tables: list[
         store.write("raw_mentors", load_mentors(inputs.mentor_tiers()))
     check = None
     if {"raw_booking_events", "raw_mentors"} <= set(wanted):
-        check = count_summary(
-            unknown_event_mentors(store.read("raw_booking_events"), store.read("raw_mentors")),
-            "unknown_mentor_events",
-        )
+        check = unknown_event_mentor_count(store.read("raw_booking_events"), store.read("raw_mentors"))
         row = check.first()
         if row["status"] == WARNING:
             log.warning("%d booking events reference unknown mentor ids", row["unknown_mentor_events"])

@@ -37,6 +37,7 @@ JOBS = [
     (retention.rebooking_first_end_only, S.REBOOKING_FIRST_END_ONLY_SQL),
     (star.unmatched_session_ends, S.UNMATCHED_SESSION_ENDS_SQL),
     (retention.rebooking_by_horizon, S.REBOOKING_BY_HORIZON_SQL),
+    (retention.retention_answer, S.RETENTION_ANSWER_SQL),
     (analyses.daily_activity, S.DAILY_ACTIVITY_SQL),
     (analyses.heavy_users, S.HEAVY_USERS_SQL),
     (analyses.event_type_profile, S.EVENT_TYPE_PROFILE_SQL),
