@@ -5,6 +5,7 @@
     python -m mentorlake validate  --output OUT      # exit status 1 when the gate fails
     python -m mentorlake analyze   --output OUT
     python -m mentorlake run       --input IN --output OUT
+    python -m mentorlake incremental --input IN --output OUT [--max-runs N]
 
 IN is a folder with booking_events, user_export and mentor_tiers as Parquet; OUT is the
 warehouse folder (one Parquet folder per table, replaced whole on every run).
@@ -32,12 +33,13 @@ def _session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="mentorlake", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("stage", choices=["ingest", "transform", "validate", "analyze", "run"])
+    parser.add_argument("stage", choices=["ingest", "transform", "validate", "analyze", "run", "incremental"])
     parser.add_argument("--input", help="folder of raw input tables")
     parser.add_argument("--output", required=True, help="warehouse folder")
+    parser.add_argument("--max-runs", type=int, default=None, help="incremental: stop after this many daily runs")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
-    if args.stage in ("ingest", "run") and not args.input:
+    if args.stage in ("ingest", "run", "incremental") and not args.input:
         parser.error(f"{args.stage} needs --input")
     spark = _session()
     store = TableStore(spark, args.output)
@@ -48,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
         warehouse.transform(store)
     elif args.stage == "validate":
         failed = any(r["status"] == FAIL for r in warehouse.validate(store))
+    elif args.stage == "incremental":
+        from mentorlake.plans.incremental import refresh_incrementally
+
+        refresh_incrementally(spark, args.input, args.output, stop_after=args.max_runs)
     elif args.stage == "analyze":
         warehouse.analyze(store).show(truncate=False)
     else:
