@@ -26,7 +26,7 @@ from mentorlake.sources.store import TableStore
 
 
 def _session() -> SparkSession:
-    spark = SparkSession.builder.appName("mentorlake").getOrCreate()
+    spark = SparkSession.builder.appName("mentorlake").config("spark.ui.enabled", "false").getOrCreate()
     use_utc(spark)
     return spark
 

@@ -34,11 +34,11 @@ def parse_event_time(col: Column | str) -> Column:
     (a silent null would hide a broken collector).
     """
     c = F.col(col) if isinstance(col, str) else col
-    return (
-        F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(c.rlike(EVENT_TIME_PATTERN), F.regexp_replace(c, "Z$", "").cast("timestamp_ntz"))
-        .otherwise(F.raise_error(F.concat(F.lit("unparseable event timestamp: "), c)).cast("timestamp_ntz"))
-    )
+    parsed = F.when(c.rlike(EVENT_TIME_PATTERN), F.regexp_replace(c, "Z$", "").try_cast("timestamp_ntz"))
+    return F.when(
+        c.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit("unparseable event timestamp: "), c)).cast("timestamp_ntz"),
+    ).otherwise(parsed)
 
 
 def epoch_micros(col: Column | str) -> Column:

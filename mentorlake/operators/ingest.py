@@ -25,18 +25,27 @@ RAW_MENTOR_COLUMNS = [
 ]
 
 
+def _strict(value: F.Column, source: F.Column, what: str, type_name: str) -> F.Column:
+    """`value`, failing the job when a non-null `source` did not convert (whatever the ANSI setting)."""
+    failure = F.raise_error(F.concat(F.lit(f"invalid {what}: "), source.cast("string"))).cast(type_name)
+    return F.when(source.isNotNull() & value.isNull(), failure).otherwise(value)
+
+
 def _decimal_id_text(col: str) -> F.Column:
-    # Through bigint: decimal text without sign padding; a non-numeric value fails (ANSI).
-    return F.col(col).cast("bigint").cast("string")
+    # Through bigint: decimal text without sign or padding; a non-numeric value fails.
+    c = F.col(col)
+    return _strict(c.cast("string").try_cast("bigint"), c, col, "bigint").cast("string")
+
+
+def _strict_bigint(col: str) -> F.Column:
+    c = F.col(col)
+    return _strict(c.cast("string").try_cast("bigint"), c, col, "bigint")
 
 
 def _strict_date(col: str) -> F.Column:
     c = F.col(col).cast("string")
-    return (
-        F.when(c.isNull(), F.lit(None).cast("date"))
-        .when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.to_date(c, "yyyy-MM-dd"))
-        .otherwise(F.raise_error(F.concat(F.lit("invalid signup_date: "), c)).cast("date"))
-    )
+    shaped = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return _strict(shaped, c, "signup_date", "date")
 
 
 def clean_users(users: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def clean_users(users: DataFrame) -> DataFrame:
     """
     typed = users.select(
         _decimal_id_text("user_id").alias("user_id"),
-        F.col("company_id").cast("bigint").alias("company_id"),
+        _strict_bigint("company_id").alias("company_id"),
         _strict_date("signup_date").alias("signup_date"),
         F.col("status").cast("string").alias("status"),
     )

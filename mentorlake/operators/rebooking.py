@@ -47,10 +47,10 @@ def first_two(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -
         .where(F.col("rn") <= 2)
     )
     row = F.struct(*[F.col(c) for c in fields])
-    return ranked.groupBy(*keys).agg(
-        F.max(F.when(F.col("rn") == 1, row)).alias("first"),
-        F.max(F.when(F.col("rn") == 2, row)).alias("second"),
+    ranks = ranked.select(
+        *keys, F.when(F.col("rn") == 1, row).alias("first"), F.when(F.col("rn") == 2, row).alias("second")
     )
+    return ranks.groupBy(*keys).agg(F.max("first").alias("first"), F.max("second").alias("second"))
 
 
 def rebooked_within(days: int) -> F.Column:

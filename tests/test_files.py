@@ -67,3 +67,18 @@ def test_bad_timestamp_fails(spark):
     df = spark.createDataFrame([("e1", "1", "M-1", "2024-03-05", "page_view")], "event_id string, user_id string, mentor_id string, timestamp string, event_type string")
     with pytest.raises((PySparkException, Py4JJavaError)):
         clean_events(df).collect()
+
+
+def test_impossible_dates_fail_without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        users = spark.createDataFrame([(1, 2, "2024-02-30", "active")], "user_id bigint, company_id bigint, signup_date string, status string")
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            clean_users(users).collect()
+        events = spark.createDataFrame([("e1", "1", "M-1", "2024-02-30 10:00:00", "page_view")], "event_id string, user_id string, mentor_id string, timestamp string, event_type string")
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            clean_events(events).collect()
+        ok = spark.createDataFrame([("e1", "1", "M-1", "2024-02-29T10:00:00.5Z", "page_view")], "event_id string, user_id string, mentor_id string, timestamp string, event_type string")
+        assert str(clean_events(ok).first()["event_timestamp"]) == "2024-02-29 10:00:00.500000"
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
