@@ -136,14 +136,29 @@ def orphan_bookings(
 def quality_report(
     sessions: DataFrame, bookings: DataFrame, users: DataFrame, mentors: DataFrame, max_orphan_pct: float = DEFAULT_MAX_ORPHAN_PCT
 ) -> DataFrame:
-    """All three warehouse checks, one row each: (check_name, violations, status)."""
-    neg = count_summary(negative_durations(sessions), "violations").select(
-        F.lit("negative_durations").alias("check_name"), "violations", "status"
+    """All three warehouse checks, one row each: (check_name, violations, status).
+
+    Both session checks read the session fact once: rows and negative-duration rows are
+    counted per mentor id, the unknown-mentor test runs on those per-mentor rows, and one
+    aggregate yields both violation counts.
+    """
+    per_mentor = sessions.groupBy("mentor_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("duration_minutes") < 0).alias("negative")
     )
+    flagged = flag_not_in(per_mentor, "mentor_id", ParentKeys.of(mentors, "mentor_id"), "unknown")
+    counts = flagged.agg(
+        F.coalesce(F.sum("negative"), F.lit(0)).cast("bigint").alias("negative"),
+        F.coalesce(F.sum(F.when(F.col("unknown"), F.col("n"))), F.lit(0)).cast("bigint").alias("unknown"),
+    )
+    session_checks = counts.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("negative_durations").alias("check_name"), F.col("negative").alias("violations")),
+                F.struct(F.lit("session_mentors").alias("check_name"), F.col("unknown").alias("violations")),
+            )
+        ).alias("c")
+    ).select("c.check_name", "c.violations", status_column(F.col("c.violations")).alias("status"))
     orph = orphan_bookings(bookings, users, max_orphan_pct).select(
         F.lit("orphan_bookings").alias("check_name"), F.col("orphans").alias("violations"), "status"
     )
-    ment = count_summary(unknown_session_mentors(sessions, mentors), "violations").select(
-        F.lit("session_mentors").alias("check_name"), "violations", "status"
-    )
-    return neg.unionByName(orph).unionByName(ment)
+    return session_checks.unionByName(orph)

@@ -11,13 +11,15 @@ one row per end.
 The plan is an as-of sweep rather than the literal interval join, which compares every
 start with every end of a pair.  The time axis of each pair is cut into buckets (days):
 
-1. a small aggregate gives the latest start of every (pair, bucket) that holds events,
-   and a window over those per-bucket rows carries the latest earlier start into each
-   bucket (a pair has at most one row per day, whatever its event volume);
-2. one shuffle on (pair, bucket) sorts starts, ends and the carried start, and a running
-   `max(struct(time, id))` hands each end the latest start at or before it.
+1. a small aggregate summarises every (pair, bucket) (latest start, first start, first
+   end) and a window over those per-bucket rows carries earlier days forward and later
+   days backward (a pair has at most one such row per day, whatever its event volume);
+2. one shuffle on (pair, bucket) sorts starts, ends and the two carried rows; a running
+   `max(struct(time, id))` hands each end the latest start at or before it, and
+   look-ahead windows tell each start whether an end falls before the next start.
 
-A hot user or mentor pair is thus spread over its days instead of landing in one task.
+Every output row comes from this one sorted pass, so the event log is shuffled once, and
+a hot user or mentor pair is spread over its days instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentorlake.functions import minute_boundaries
+from mentorlake.functions import epoch_micros, minute_boundaries
 from mentorlake.operators.models import SESSION_ENDED, SESSION_STARTED
 
 SESSION_COLUMNS = ["session_id", "user_id", "mentor_id", "started_at", "ended_at", "duration_minutes"]
@@ -41,77 +43,85 @@ def _keyed(df: DataFrame) -> DataFrame:
     )
 
 
-def resolve_ends(
-    raw_events: DataFrame,
-    start_type: str = SESSION_STARTED,
-    end_type: str = SESSION_ENDED,
-) -> DataFrame:
-    """Every end event with the start that owns it.
+def _sweep(raw_events: DataFrame, start_type: str, end_type: str) -> DataFrame:
+    """Starts and keyed ends in (pair, day) order with their look-back and look-ahead values.
 
-    Columns: the five raw columns of the end, plus `start_id` and `start_time`, both null
-    when no start owns the end (null key or time, no earlier start, or a start exactly at
-    the end's time).
+    Columns: pair, `t`, `kind` (0 start, 1 end), `id`, `latest` (latest start at or before
+    the row), `next_start` (time of the next start in order) and `next_end` (first end
+    strictly later in time).
     """
     ev = raw_events.select("event_id", "user_id", "mentor_id", "event_timestamp", "event_type")
-    ends_all = ev.where(F.col("event_type") == end_type)
-    # Starts and ends come from one scan: `kind` 0 marks a start, 1 an end.
-    marks = _keyed(ev.where(F.col("event_type").isin(start_type, end_type))).select(
+    keyed = F.col("user_id").isNotNull() & F.col("mentor_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    marks = ev.where((F.col("event_type") == start_type) | ((F.col("event_type") == end_type) & keyed)).select(
         *_PAIR,
         F.to_date("event_timestamp").alias("bucket"),
         F.col("event_timestamp").alias("t"),
         F.when(F.col("event_type") == start_type, F.lit(0)).otherwise(F.lit(1)).alias("kind"),
         F.col("event_id").alias("id"),
+        keyed.alias("keyed"),
     )
-    start_struct = F.struct(F.col("t"), F.col("id"))
-    no_start = F.lit(None).cast(_START)
-    own = F.when(F.col("kind") == 0, start_struct).otherwise(no_start)
+    is_start = F.col("kind") == 0
+    starts_t = F.when(is_start, F.col("t"))
+    ends_t = F.when(~is_start, F.col("t"))
 
-    # 1. Latest start per (pair, bucket); end-only buckets take part so they get a carry.
-    per_bucket = marks.groupBy(*_PAIR, "bucket").agg(F.max(own).alias("last_s"))
-    earlier = Window.partitionBy(*_PAIR).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*_PAIR, "bucket", F.max("last_s").over(earlier).alias("s")).where(
-        F.col("s").isNotNull()
+    # Per keyed (pair, day): latest start, first start, first end; then carried across days.
+    per_bucket = (
+        marks.where(F.col("keyed"))
+        .select(
+            *_PAIR,
+            "bucket",
+            F.when(is_start, F.struct(F.col("t"), F.col("id"))).alias("s"),
+            starts_t.alias("st"),
+            ends_t.alias("et"),
+        )
+        .groupBy(*_PAIR, "bucket")
+        .agg(F.max("s").alias("last_s"), F.min("st").alias("first_st"), F.min("et").alias("first_et"))
     )
-
-    # 2. Sweep each (pair, bucket): carried start first, then events by time, starts
-    #    before ends at equal time, then id.
-    rows = carried.select(
+    days = Window.partitionBy(*_PAIR).orderBy("bucket")
+    before = days.rowsBetween(Window.unboundedPreceding, -1)
+    after = days.rowsBetween(1, Window.unboundedFollowing)
+    carries = per_bucket.select(
         *_PAIR,
         "bucket",
-        F.lit(0).alias("phase"),
-        F.lit(None).cast("timestamp_ntz").alias("t"),
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("string").alias("id"),
-        "s",
-    ).unionByName(marks.select(*_PAIR, "bucket", F.lit(1).alias("phase"), "t", "kind", "id", own.alias("s")))
-    upto = (
-        Window.partitionBy(*_PAIR, "bucket")
-        .orderBy("phase", "t", "kind", "id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        F.max("last_s").over(before).alias("carry_s"),
+        F.min("first_st").over(after).alias("later_st"),
+        F.min("first_et").over(after).alias("later_et"),
     )
-    swept = rows.select(
-        *_PAIR, "t", "kind", "id", F.max("s").over(upto).alias("latest")
-    ).where(F.col("kind") == 1)
-    owned = F.col("latest").isNotNull() & (F.col("latest.t") < F.col("t"))
-    resolved_keyed = swept.select(
-        F.col("id").alias("event_id"),
-        *_PAIR,
-        F.col("t").alias("event_timestamp"),
-        F.lit(end_type).alias("event_type"),
-        F.when(owned, F.col("latest.id")).alias("start_id"),
-        F.when(owned, F.col("latest.t")).alias("start_time"),
+    no_ts = F.lit(None).cast("timestamp_ntz")
+    no_start = F.lit(None).cast(_START)
+    front = carries.select(
+        *_PAIR, "bucket", F.lit(0).alias("phase"), no_ts.alias("t"), F.lit(0).alias("kind"),
+        F.lit(None).cast("string").alias("id"), F.lit(-(2**62)).alias("tk"),
+        F.col("carry_s").alias("s"), no_ts.alias("st"), no_ts.alias("et"),
     )
-    unkeyed = ends_all.where(
-        F.col("user_id").isNull() | F.col("mentor_id").isNull() | F.col("event_timestamp").isNull()
-    ).select(
-        "event_id",
-        *_PAIR,
-        "event_timestamp",
-        "event_type",
-        F.lit(None).cast("string").alias("start_id"),
-        F.lit(None).cast("timestamp_ntz").alias("start_time"),
+    back = carries.select(
+        *_PAIR, "bucket", F.lit(2).alias("phase"), no_ts.alias("t"), F.lit(0).alias("kind"),
+        F.lit(None).cast("string").alias("id"), F.lit(2**62).alias("tk"),
+        no_start.alias("s"), F.col("later_st").alias("st"), F.col("later_et").alias("et"),
     )
-    return resolved_keyed.unionByName(unkeyed)
+    real = marks.select(
+        *_PAIR, "bucket", F.lit(1).alias("phase"), "t", "kind", "id", epoch_micros("t").alias("tk"),
+        F.when(is_start & F.col("keyed"), F.struct(F.col("t"), F.col("id"))).otherwise(no_start).alias("s"),
+        starts_t.alias("st"), ends_t.alias("et"),
+    )
+    rows = front.unionByName(real).unionByName(back)
+
+    order = Window.partitionBy(*_PAIR, "bucket").orderBy("phase", "t", "kind", "id")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = order.rowsBetween(1, Window.unboundedFollowing)
+    strictly_later = Window.partitionBy(*_PAIR, "bucket").orderBy("tk").rangeBetween(1, Window.unboundedFollowing)
+    swept = rows.select(
+        *_PAIR,
+        "phase",
+        "t",
+        "kind",
+        "id",
+        F.max("s").over(upto).alias("latest"),
+        F.min("st").over(following).alias("next_start"),
+        F.min("et").over(strictly_later).alias("next_end"),
+    ).where(F.col("phase") == 1)
+    return swept
+
 
 
 def build_sessions(
@@ -123,70 +133,64 @@ def build_sessions(
 ) -> DataFrame:
     """The session fact: one row per (start, owned end), or one open row per start.
 
-    With `first_end_only`, each start row keeps only its earliest owned end, so a start
-    never yields more than one row.  Identical start rows (one event delivered twice) are
-    ordered ties: one of them owns the ends, the others stay open.
+    One shuffle on (pair, day) sorts all starts and the keyed ends, with two carried rows
+    per day: the latest start of earlier days in front, and the first start and first end
+    of later days behind.  Over that order:
+
+    * an end takes the latest start at or before it (running max); it is owned when that
+      start lies strictly earlier, giving a (start, end) row;
+    * a start looks ahead to the next start in order and to the first end strictly later
+      in time; it owns at least one end exactly when that end comes before the next start,
+      otherwise it gives an open row with the default duration.
+
+    With `first_end_only` each start gives one row whose end is that first later end when
+    owned.  Identical start rows (one event delivered twice) are ordered ties: the earlier
+    copy has an empty interval and stays open, the last owns the ends.  Starts with a null
+    key or time never own an end.
     """
-    resolved = resolve_ends(raw_events, start_type, end_type)
-    owned = resolved.where(F.col("start_id").isNotNull()).select(
-        F.col("start_id").alias("session_id"),
-        *_PAIR,
-        F.col("start_time").alias("started_at"),
-        F.col("event_timestamp").alias("ended_at"),
-    )
+    swept = _sweep(raw_events, start_type, end_type)
+    owned_end = (F.col("kind") == 1) & F.col("latest").isNotNull() & (F.col("latest.t") < F.col("t"))
+    has_end = F.col("next_end").isNotNull() & (F.col("next_start").isNull() | (F.col("next_end") < F.col("next_start")))
     if first_end_only:
-        owned = owned.groupBy("session_id", *_PAIR, "started_at").agg(F.min("ended_at").alias("ended_at"))
-    closed = owned.select(
-        "session_id",
-        *_PAIR,
-        "started_at",
-        "ended_at",
-        minute_boundaries("started_at", "ended_at").alias("duration_minutes"),
-    )
-
-    receivers = owned.select("session_id", *_PAIR, "started_at").distinct().withColumn("received", F.lit(1))
-    start_copies = (
-        raw_events.where(F.col("event_type") == start_type)
-        .groupBy(
-            F.col("event_id").alias("session_id"),
+        out = swept.where(F.col("kind") == 0).select(
+            F.col("id").alias("session_id"),
             *_PAIR,
-            F.col("event_timestamp").alias("started_at"),
+            F.col("t").alias("started_at"),
+            F.when(has_end, F.col("next_end")).alias("ended_at"),
         )
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-    open_rows = (
-        start_copies.join(receivers, ["session_id", *_PAIR, "started_at"], "left")
-        .select(
-            "session_id",
-            *_PAIR,
-            "started_at",
-            (F.col("copies") - F.coalesce(F.col("received"), F.lit(0))).alias("n_open"),
-        )
-        .where(F.col("n_open") > 0)
-        .select(
-            "session_id",
+    else:
+        out = swept.where(owned_end | ((F.col("kind") == 0) & ~has_end)).select(
+            F.when(owned_end, F.col("latest.id")).otherwise(F.col("id")).alias("session_id"),
             *_PAIR,
-            "started_at",
-            F.explode(F.sequence(F.lit(1), F.col("n_open").cast("int"))).alias("_copy"),
-        )
-        .select(
-            "session_id",
-            *_PAIR,
-            "started_at",
-            F.lit(None).cast("timestamp_ntz").alias("ended_at"),
-            F.lit(default_minutes).cast("bigint").alias("duration_minutes"),
+            F.when(owned_end, F.col("latest.t")).otherwise(F.col("t")).alias("started_at"),
+            F.when(owned_end, F.col("t")).alias("ended_at"),
         )
+    return out.select(
+        "session_id",
+        *_PAIR,
+        "started_at",
+        "ended_at",
+        F.coalesce(minute_boundaries("started_at", "ended_at"), F.lit(default_minutes))
+        .cast("bigint")
+        .alias("duration_minutes"),
     )
-    return closed.unionByName(open_rows)
 
 
 def unmatched_ends(raw_events: DataFrame, start_type: str = SESSION_STARTED, end_type: str = SESSION_ENDED) -> DataFrame:
-    """End events that no start owns, with their five raw columns."""
-    return (
-        resolve_ends(raw_events, start_type, end_type)
-        .where(F.col("start_id").isNull())
-        .select("event_id", "user_id", "mentor_id", "event_timestamp", "event_type")
+    """End events that no start owns, with their five raw columns.
+
+    An end is unowned when its key or time is null, when no start of its pair lies before
+    it, or when a start of its pair lies exactly at its time.
+    """
+    owned = F.col("latest").isNotNull() & (F.col("latest.t") < F.col("t"))
+    keyed_ends = _sweep(raw_events, start_type, end_type).where((F.col("kind") == 1) & ~owned).select(
+        F.col("id").alias("event_id"), *_PAIR, F.col("t").alias("event_timestamp"), F.lit(end_type).alias("event_type")
     )
+    unkeyed = raw_events.where(
+        (F.col("event_type") == end_type)
+        & (F.col("user_id").isNull() | F.col("mentor_id").isNull() | F.col("event_timestamp").isNull())
+    ).select("event_id", *_PAIR, "event_timestamp", "event_type")
+    return keyed_ends.unionByName(unkeyed)
 
 
 def fifo_sessions(
