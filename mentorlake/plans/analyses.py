@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentorlake.functions import parse_event_time
-from mentorlake.operators import activity, bookings, reference_data, session_stats
+from mentorlake.operators import activity, audits, bookings, session_stats
 from mentorlake.operators import rebooking as rb
 from mentorlake.plans.model import Model
 
@@ -162,28 +162,28 @@ def mentor_overlapping_sessions(spark: SparkSession, input_dir: str) -> DataFram
     return session_stats.mentor_overlapping_sessions(Model(spark, input_dir).sessions_first_end_only)
 
 
-# --- reference data --------------------------------------------------------------------
+# --- sheet and export audits ------------------------------------------------------------------
 
 
 def unknown_mentor_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """Event mentor ids absent from the sheet, with a near match."""
     m = Model(spark, input_dir)
-    return reference_data.unknown_mentor_ids(m.raw_events, m.raw_mentors)
+    return audits.unknown_mentor_ids(m.raw_events, m.raw_mentors)
 
 
 def user_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Users whose export lines disagree."""
-    return reference_data.user_conflicts(Model(spark, input_dir).raw_users)
+    return audits.user_conflicts(Model(spark, input_dir).raw_users)
 
 
 def mentor_listing_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mentors listed more than once on the tier sheet."""
-    return reference_data.mentor_listing_conflicts(Model(spark, input_dir).raw_mentors)
+    return audits.mentor_listing_conflicts(Model(spark, input_dir).raw_mentors)
 
 
 def mentor_rate_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sheet rows whose rate breaks the tier price or lack a usable tier or rate."""
-    return reference_data.mentor_rate_mismatches(Model(spark, input_dir).raw_mentors)
+    return audits.mentor_rate_mismatches(Model(spark, input_dir).raw_mentors)
 
 
 # --- rebooking breakdowns --------------------------------------------------------------

@@ -51,7 +51,7 @@ def test_communities_match_union_find(spark):
 
 
 def test_communities_on_a_made_up_chain(spark):
-    # two components: M-3 - u1 - M-1 - u2 - M-2, and M-9 alone with u9
+    # a made-up graph with two components: M-3 - u1 - M-1 - u2 - M-2, and M-9 alone with u9
     rows = [("s1", "u1", "M-3"), ("s2", "u1", "M-1"), ("s3", "u2", "M-1"), ("s4", "u2", "M-2"), ("s5", "u9", "M-9"), ("s6", None, "M-7")]
     sessions = spark.createDataFrame(rows, "session_id string, user_id string, mentor_id string")
     got = {r["mentor_id"]: (r["community"], r["community_mentors"], r["community_users"]) for r in mentor_components(spark, sessions).collect()}

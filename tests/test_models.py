@@ -10,7 +10,7 @@ from mentorlake.operators.models_ml import fit_and_score
 
 
 def test_learns_planted_signal(spark):
-    rnd = random.Random(3)
+    rnd = random.Random(3)  # made-up rows with a planted signal
     rows = []
     for i in range(2000):
         x = rnd.gauss(0, 1)

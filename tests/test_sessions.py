@@ -17,8 +17,9 @@ from mentorlake.operators.sessions import build_sessions, fifo_sessions, unmatch
 from mentorlake.operators.models import booking_facts
 from tests.compare import multiset
 
-# An edge-case log: missing ends, ends shared across a next start, two ends for one
-# start, ends equal to a start, tied starts, null users and an unknown mentor.
+# An edge-case log made up for the test: missing ends, ends shared across a next start,
+# two ends for one start, ends equal to a start, tied starts, null users and an unknown
+# mentor.
 EDGE_LOG = """
 e01,1001,M-1,2023-07-01 10:00:00,session_started
 e02,1001,M-1,2023-07-01 10:45:00,session_ended
@@ -204,3 +205,17 @@ def test_first_end_only_keeps_one_row_per_start(spark):
     full = multiset(build_sessions(df).collect())
     assert not (multiset(first.collect()) - full)
     assert first.where(F.col("duration_minutes") < 0).count() == 0
+
+
+@pytest.mark.parametrize("seed", [9, 10])
+def test_results_do_not_depend_on_row_order_or_partitioning(spark, seed):
+    rows = random_log(seed)
+    schema = "event_id string, user_id string, mentor_id string, event_timestamp timestamp_ntz, event_type string"
+    df = spark.createDataFrame(rows, schema)
+    shuffled = spark.createDataFrame(list(reversed(rows)), schema).repartition(5, "event_id")
+    mentors = spark.createDataFrame([("m1", "Gold"), ("m2", None)], "mentor_id string, tier string")
+    for variant in (SAME_MENTOR, ANY_MENTOR):
+        a = [tuple(r) for r in rebooking_by_tier(build_sessions(df), mentors, variant).collect()]
+        b = [tuple(r) for r in rebooking_by_tier(build_sessions(shuffled), mentors, variant).collect()]
+        assert a == b
+    assert multiset(fifo_sessions(df).collect()) == multiset(fifo_sessions(shuffled).collect())
