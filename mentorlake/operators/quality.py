@@ -46,7 +46,7 @@ def not_in(child: DataFrame, column: str, parent: ParentKeys) -> DataFrame:
     if parent.empty:
         return child
     if parent.has_null:
-        return child.limit(0)
+        return child.where(F.lit(False))
     return child.where(F.col(column).isNotNull()).join(
         parent.keys, F.col(column) == parent.keys["key"], "left_anti"
     )
