@@ -156,6 +156,9 @@ def run_orphan_monitor(
 # --- sessions and same-mentor rebooking ------------------------------------------------
 
 
+STATE_BUCKETS = 64
+
+
 def _touched(events: DataFrame, state: DataFrame) -> DataFrame:
     keys = events.select(*PAIR).distinct()
     cond = [state[k].eqNullSafe(keys[k]) for k in PAIR]
@@ -169,20 +172,34 @@ def run_sessions(
     mentors: DataFrame | None = None,
     horizon_days: int = DEFAULT_HORIZON_DAYS,
     max_files: int | None = None,
+    state_buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Keep the session table (and, with `mentors`, per-pair rebooking) current.
 
-    Session events are kept as per-batch state; each batch rebuilds the sessions of the
+    Session events are kept as per-batch state, partitioned by a hash bucket of the pair;
+    each batch reads only the buckets it touched and rebuilds the sessions of the
     (user, mentor) pairs it touched from all their events so far, so a late start that
     splits an interval or a late end that closes a session revises the stored rows.  The
     rebooking outcome of those pairs is recomputed from their rebuilt sessions.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = clean_events(batch).where(F.col("event_type").isin(SESSION_STARTED, SESSION_ENDED))
-        versions.write_batch(events, paths.session_events, batch_id)
-        state = spark.read.parquet(paths.session_events).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        pair_events = _touched(spark.read.parquet(paths.session_events).where(F.col("batch_id") == batch_id), state)
+        events = (
+            clean_events(batch)
+            .where(F.col("event_type").isin(SESSION_STARTED, SESSION_ENDED))
+            .withColumn("pair_bucket", versions.key_bucket(PAIR, state_buckets))
+        )
+        versions.write_batch(events, paths.session_events, batch_id, ["pair_bucket"])
+        arrived = spark.read.parquet(paths.session_events).where(F.col("batch_id") == batch_id)
+        # Only the state partitions of buckets this batch touched are read (at most
+        # `state_buckets` small integers reach the driver).
+        buckets = [r[0] for r in arrived.select("pair_bucket").distinct().collect()]
+        state = (
+            spark.read.parquet(paths.session_events)
+            .where(F.col("pair_bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
+            .drop("batch_id", "pair_bucket")
+        )
+        pair_events = _touched(arrived.drop("batch_id", "pair_bucket"), state)
         sessions = build_sessions(pair_events)
         versions.write_batch(sessions, paths.sessions, batch_id)
         if mentors is not None:

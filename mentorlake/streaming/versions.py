@@ -15,17 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one batch's rows under `batch_id`, replacing an earlier attempt of that batch."""
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Store one batch's rows under `batch_id`, replacing an earlier attempt of that batch.
+
+    `partition_by` adds leading partition columns (such as a key bucket) for pruning.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partition_by, "batch_id")
         .parquet(path)
     )
 
 
+def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
+    """A stable bucket number of a key (null parts hash consistently)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
