@@ -219,3 +219,19 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark, seed):
         b = [tuple(r) for r in rebooking_by_tier(build_sessions(shuffled), mentors, variant).collect()]
         assert a == b
     assert multiset(fifo_sessions(df).collect()) == multiset(fifo_sessions(shuffled).collect())
+
+
+def test_hot_pair_spread_over_days(spark):
+    # made-up log where one (user, mentor) pair holds about a third of all rows over 20 days
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(900):
+        hot = rnd.random() < 0.34
+        user, mentor = ("demo", "m1") if hot else (rnd.choice(["u1", "u2", "u3"]), rnd.choice(["m1", "m2"]))
+        ts = base + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 20, 3))
+        kind = rnd.choice(["session_started", "session_ended"])
+        rows.append((f"h{i:04d}", user, mentor, ts, kind))
+    df = spark.createDataFrame(rows, "event_id string, user_id string, mentor_id string, event_timestamp timestamp_ntz, event_type string")
+    assert multiset(build_sessions(df).collect()) == multiset([k for k, c in _interval_rule(rows).items() for _ in range(c)])
+    assert multiset(fifo_sessions(df).collect()) == multiset([k for k, c in _fifo_rule(rows).items() for _ in range(c)])
