@@ -6,6 +6,7 @@
     python -m mentorlake analyze   --output OUT
     python -m mentorlake run       --input IN --output OUT
     python -m mentorlake incremental --input IN --output OUT [--max-runs N]
+    python -m mentorlake stream --job JOB --landing LAND --output OUT [--input IN]
 
 IN is a folder with booking_events, user_export and mentor_tiers as Parquet; OUT is the
 warehouse folder (one Parquet folder per table, replaced whole on every run).
@@ -31,9 +32,34 @@ def _session() -> SparkSession:
     return spark
 
 
+def _stream(spark: SparkSession, args) -> None:
+    """Advance one streaming job over everything landed so far (resumes from its checkpoint)."""
+    from mentorlake.plans.model import Model
+    from mentorlake.streaming import jobs
+
+    paths = jobs.StreamPaths(args.output)
+    if args.job == "booking_facts":
+        jobs.run_booking_facts(spark, args.landing, paths)
+    elif args.job == "hourly_counts":
+        jobs.run_hourly_counts(spark, args.landing, paths)
+    elif args.job == "orphan_monitor":
+        jobs.run_orphan_monitor(spark, args.landing, paths, Model(spark, args.input).dim_users).show(truncate=False)
+    elif args.job == "sessions":
+        jobs.run_sessions(spark, args.landing, paths)
+    else:
+        jobs.run_sessions(spark, args.landing, paths, mentors=Model(spark, args.input).dim_mentors)
+        jobs.stored_rebooking(spark, paths).show(truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="mentorlake", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("stage", choices=["ingest", "transform", "validate", "analyze", "run", "incremental"])
+    parser.add_argument("stage", choices=["ingest", "transform", "validate", "analyze", "run", "incremental", "stream"])
+    parser.add_argument(
+        "--job",
+        choices=["booking_facts", "hourly_counts", "orphan_monitor", "sessions", "rebooking"],
+        help="stream: which streaming job to advance over the landing folder",
+    )
+    parser.add_argument("--landing", help="stream: folder where event files land")
     parser.add_argument("--input", help="folder of raw input tables")
     parser.add_argument("--output", required=True, help="warehouse folder")
     parser.add_argument("--max-runs", type=int, default=None, help="incremental: stop after this many daily runs")
@@ -41,6 +67,10 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     if args.stage in ("ingest", "run", "incremental") and not args.input:
         parser.error(f"{args.stage} needs --input")
+    if args.stage == "stream" and not (args.job and args.landing):
+        parser.error("stream needs --job and --landing")
+    if args.stage == "stream" and args.job in ("orphan_monitor", "rebooking") and not args.input:
+        parser.error(f"stream --job {args.job} needs --input for the dimension tables")
     spark = _session()
     store = TableStore(spark, args.output)
     failed = False
@@ -54,6 +84,8 @@ def main(argv: list[str] | None = None) -> int:
         from mentorlake.plans.incremental import refresh_incrementally
 
         refresh_incrementally(spark, args.input, args.output, stop_after=args.max_runs)
+    elif args.stage == "stream":
+        _stream(spark, args)
     elif args.stage == "analyze":
         warehouse.analyze(store).show(truncate=False)
     else:

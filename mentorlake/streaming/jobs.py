@@ -108,6 +108,8 @@ def run_hourly_counts(
             F.count_if(on_time).alias("events"), F.count_if(~on_time).alias("too_late")
         )
         versions.write_batch(deltas, paths.hourly_deltas, batch_id)
+        # the event-time progress of this batch, for deciding which windows are final
+        versions.write_batch(rows.agg(F.max("t").alias("max_event_time")), paths.hourly_progress, batch_id)
 
     _batch_stream(spark, landing_dir, max_files, handle, paths.checkpoint_hourly)
     totals = versions.summed(spark, paths.hourly_deltas, ["window_start", "event_type"], ["events", "too_late"])
@@ -119,6 +121,15 @@ def run_hourly_counts(
     )
 
 
+def final_hourly_windows(spark: SparkSession, paths: StreamPaths, allowance: timedelta = timedelta(days=3)) -> DataFrame:
+    """Hourly windows that can no longer change: the stream's event time has passed their
+    end plus the lateness allowance, so any later row for them counts as too late."""
+    seen = spark.read.parquet(paths.hourly_progress).agg(F.max("max_event_time")).scalar()
+    horizon_us = int((allowance + timedelta(hours=1)).total_seconds() * 1_000_000)
+    totals = versions.summed(spark, paths.hourly_deltas, ["window_start", "event_type"], ["events", "too_late"])
+    return totals.where(F.unix_micros("window_start") + F.lit(horizon_us) <= epoch_micros(seen))
+
+
 # --- orphan monitor --------------------------------------------------------------------
 
 
