@@ -123,7 +123,6 @@ def _sweep(raw_events: DataFrame, start_type: str, end_type: str) -> DataFrame:
     return swept
 
 
-
 def build_sessions(
     raw_events: DataFrame,
     default_minutes: int = DEFAULT_MINUTES,
