@@ -262,3 +262,8 @@ def rebooking_propensity_model(spark: SparkSession, input_dir: str) -> DataFrame
 
     m = Model(spark, input_dir)
     return rebooking_propensity(m.fct_sessions, m.dim_mentors, m.dim_users, m.fct_booking_events)
+
+
+def platform_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per client platform and month: events, active users, session starts, booking requests."""
+    return activity.platform_activity(Model(spark, input_dir).inputs.booking_events())

@@ -692,3 +692,13 @@ SELECT variant, gold_rate_pct, silver_rate_pct, bronze_rate_pct,
        gold_rate_pct > silver_rate_pct AND gold_rate_pct > bronze_rate_pct AS gold_retains_best
 FROM w
 """
+
+PLATFORM_ACTIVITY_SQL = """
+SELECT platform,
+       date_trunc('month', CAST(rtrim(replace("timestamp", 'T', ' '), 'Z') AS TIMESTAMP))::DATE AS month,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT replace(user_id, '"', '')) AS BIGINT) AS active_users,
+       CAST(count(*) FILTER (WHERE event_type = 'session_started') AS BIGINT) AS sessions_started,
+       CAST(count(*) FILTER (WHERE event_type = 'booking_requested') AS BIGINT) AS bookings_requested
+FROM booking_events GROUP BY 1, 2
+"""

@@ -39,6 +39,7 @@ JOBS = [
     (retention.rebooking_by_horizon, S.REBOOKING_BY_HORIZON_SQL),
     (retention.retention_answer, S.RETENTION_ANSWER_SQL),
     (analyses.daily_activity, S.DAILY_ACTIVITY_SQL),
+    (analyses.platform_activity, S.PLATFORM_ACTIVITY_SQL),
     (analyses.heavy_users, S.HEAVY_USERS_SQL),
     (analyses.event_type_profile, S.EVENT_TYPE_PROFILE_SQL),
     (analyses.repeated_event_ids, S.REPEATED_EVENT_IDS_SQL),
