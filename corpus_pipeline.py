@@ -17,7 +17,7 @@ from mentorlake.llm.common import broadcast_if_small, read_table, stored
 from mentorlake.llm.queries import VOCABULARY
 
 #: A text whose best language gets less than this share of the evidence has no clear language.
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,27 +26,34 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies by language of words and of n-grams; `floor` stands for unknown ones."""
+    """Log frequencies by language: `scores` has a row for each word and each n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    floor: np.ndarray
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
 
-    def word_scores(self, word: str) -> np.ndarray:
+    def _rows(self, word: str) -> list[int]:
+        """The row of a known word, or the rows of an unseen word's longest known n-grams."""
         if (known := self.words.get(word)) is not None:
-            return known
+            return [known]
         marked = f" {word[:40]} "  # the ends of a word tell most; no word needs more
         for length in range(min(LONGEST, len(marked)), 0, -1):
-            known = [g for i in range(len(marked) - length + 1) if (g := self.grams.get(marked[i : i + length])) is not None]
-            if known:
-                return np.mean(known, axis=0)
-        return self.floor
+            found = [self.grams[g] for i in range(len(marked) - length + 1) if (g := marked[i : i + length]) in self.grams]
+            if found:
+                return found
+        return [len(self.scores) - 1]  # the last row says nothing
 
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """One row per word: its log frequencies, or the mean of those of its n-grams."""
+        rows = [self._rows(word) for word in words]
+        sizes = np.array([len(r) for r in rows])
+        flat = np.fromiter((k for r in rows for k in r), np.int64, sizes.sum())
+        return np.add.reduceat(self.scores[flat], np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
 
-def _log_shares(counts: dict[str, np.ndarray], languages: int) -> dict[str, np.ndarray]:
-    totals = sum(counts.values(), np.zeros(languages)) + 0.5 * len(counts) + 1
-    return {key: np.log((found + 0.5) / totals) for key, found in counts.items()}
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(counts) + 1))
 
 
 def fit_language_model(labelled: DataFrame, sample: int = SAMPLE, words: int = WORDS) -> LanguageModel:
@@ -60,15 +67,16 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE, words: int = W
     counted = tokens.groupBy("word", "lang").count().groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("counts"), F.sum("count").alias("total"))
     top = counted.orderBy(F.desc("total"), "word").limit(words).collect()
     languages = sorted({lang for row in top for lang in row["counts"]})
-    by_word = {row["word"]: np.array([row["counts"].get(lang, 0) for lang in languages], float) for row in top}
-    by_gram: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    for word, counts in by_word.items():
-        marked = f" {word} "
+    counts = np.array([[row["counts"].get(lang, 0) for lang in languages] for row in top], float).reshape(len(top), len(languages))
+    owners: dict[str, list[int]] = defaultdict(list)
+    for k, row in enumerate(top):
+        marked = f" {row['word']} "
         for length in range(1, LONGEST + 1):
             for i in range(len(marked) - length + 1):
-                by_gram[marked[i : i + length]] += counts
-    by_gram = {gram: counts for gram, counts in by_gram.items() if counts.sum() > 2}
-    return LanguageModel(languages, _log_shares(by_word, len(languages)), _log_shares(by_gram, len(languages)), np.zeros(len(languages)))
+                owners[marked[i : i + length]].append(k)
+    grams = np.array([counts[of].sum(axis=0) for of in owners.values()]).reshape(len(owners), len(languages))
+    scores = np.vstack([_log_shares(counts), _log_shares(grams), np.zeros((1, len(languages)))])
+    return LanguageModel(languages, {row["word"]: k for k, row in enumerate(top)}, {g: len(top) + k for k, g in enumerate(owners)}, scores)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -103,7 +111,7 @@ def _predict(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
     if not model.languages or not has.any():
         return result
     codes, words = pd.factorize(np.array([w for words in lists for w in words], object))
-    scores = np.array([model.word_scores(word) for word in words])
+    scores = model.word_scores(words)
     starts = np.cumsum(sizes[has]) - sizes[has]
     sums = np.add.reduceat(scores[codes], starts, axis=0)
     evidence = sums * np.minimum(1, 50 / sizes[has])[:, None]
