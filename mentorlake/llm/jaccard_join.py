@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ from mentorlake.llm.components import connected_components
 from mentorlake.llm.shingles import shingle_sets
 
 #: A shingle in more documents than this is frequent; documents per block of a comparison.
-FREQUENT, BLOCK = 64, 256
-_MANY = np.iinfo(np.int64).min  # stands for "at least two documents" in place of an id
+FREQUENT, BLOCK = 16, 256
+_MANY = np.uint32(0xFFFFFFFF)  # stands for "at least two documents" in place of one
 
 
 def least_overlap(n, percent: int):
@@ -43,17 +44,21 @@ def least_overlap(n, percent: int):
 
 def _shared_needed(n):
     """How many of its smallest hashes, beyond those it may miss, a set of n is filtered by."""
-    return 1 + n // 16
+    return 1 + n // 4
 
 
 def _sketch(size: int, percent: int, ranges: int):
     """Rows of two kinds: per document its set's size and fingerprint, and packed lists of
     (small hash, document). Hashes that several documents of a piece share are settled at
-    once and leave it as one entry, however many documents hold them."""
+    once and leave it as one entry, however many documents hold them. A document goes by its
+    place `at` in its piece, and a hash by 32 bits within its range: hashes that then look
+    alike only let a document pass the filter that has no partner."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = TaskContext.get().partitionId() << 32
         for frame in frames:
             for piece in text_slices(frame, "text", 8_000_000):
+                number += 1
                 sets = [s for part in text_slices(piece, "text") for s in shingle_sets(part["text"].tolist(), size)]
                 n = np.array([len(s) for s in sets], np.int64)
                 ids = piece["doc_id"].to_numpy(np.int64)
@@ -71,13 +76,15 @@ def _sketch(size: int, percent: int, ranges: int):
                         "n": n,
                         "fingerprint": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                         "seen": np.bincount(owners[shared], minlength=len(ids)),
-                        "part": None,
+                        "piece": number,
+                        "at": np.arange(len(ids)),
+                        "part": np.arange(len(ids)) % ranges,
                         "hashes": None,
                         "owners": None,
                     }
                 )
-                hashes, owners = hashes[first], np.where(copies > 1, _MANY, ids[owners[first]])
-                part = (hashes % np.uint64(ranges)).astype(np.int64)
+                hashes, owners = hashes[first], np.where(copies > 1, _MANY, owners[first]).astype(np.uint32)
+                part, hashes = (hashes % np.uint64(ranges)).astype(np.int64), (hashes // np.uint64(ranges)).astype(np.uint32)
                 order = np.argsort(part, kind="stable")
                 cuts = np.searchsorted(part[order], np.arange(ranges + 1))
                 rows = [(k, order[a:b]) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
@@ -87,6 +94,8 @@ def _sketch(size: int, percent: int, ranges: int):
                         "n": None,
                         "fingerprint": None,
                         "seen": None,
+                        "piece": number,
+                        "at": None,
                         "part": [k for k, _ in rows],
                         "hashes": [hashes[at].tobytes() for _, at in rows],
                         "owners": [owners[at].tobytes() for _, at in rows],
@@ -96,17 +105,23 @@ def _sketch(size: int, percent: int, ranges: int):
     return run
 
 
-def _count_shared(lists: pd.DataFrame) -> pd.DataFrame:
-    """Per document of one hash range, how many of its hashes another document holds too."""
-    hashes = np.frombuffer(b"".join(lists["hashes"]), np.uint64)
-    owners = np.frombuffer(b"".join(lists["owners"]), np.int64)
+def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
+    """The documents' own rows as they are, and for each document with hashes in this range how
+    many of them another document holds too."""
+    own = rows["hashes"].isna()
+    lists = rows[~own]
+    hashes = np.frombuffer(b"".join(lists["hashes"]), np.uint32)
+    owners = np.frombuffer(b"".join(lists["owners"]), np.uint32)
+    pieces = np.repeat(lists["piece"].to_numpy(), lists["hashes"].str.len().to_numpy(int) // 4)
     order = np.argsort(hashes, kind="stable")
-    first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order][:1]))
-    copies = np.diff(first, append=len(order))
-    many = np.maximum.reduceat(owners[order] == _MANY, first) | (copies > 1) if len(first) else copies > 1
-    found = owners[order][np.repeat(many, copies)]
-    ids, seen = np.unique(found[found != _MANY], return_counts=True)
-    return pd.DataFrame({"doc_id": ids, "seen": seen})
+    hashes, owners, pieces = hashes[order], owners[order], pieces[order]
+    first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    copies = np.diff(first, append=len(hashes))
+    shared = np.repeat(np.logical_or.reduceat(owners == _MANY, first) | (copies > 1), copies) if len(first) else first > 0
+    shared = shared & (owners != _MANY)
+    found = pd.DataFrame({"piece": pieces[shared], "at": owners[shared].astype(np.int64)})
+    counted = found.groupby(["piece", "at"]).size().rename("seen").reset_index()
+    return pd.concat([rows.loc[own, ["piece", "at", "seen", "doc_id", "n", "fingerprint"]], counted])
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -118,17 +133,18 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     neighbouring combinations and each additional one a further, together at most twice the
     slack (one more for rounding), so a prefix longer than that meets a shared combination.
     """
-    tokens = sets.select("doc_id", "n", F.explode("shingles").alias("shingle"))
+    tokens = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     counts = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
     slack = F.col("n") - F.ceil(F.col("n") * percent / 100)
     frequent = F.col("documents") > FREQUENT
     per_set = (
         tokens.join(counts, "shingle")
-        .groupBy("doc_id", "n")
+        .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_list(F.when(~frequent, F.col("shingle")))).alias("rare"),
             F.sort_array(F.collect_list(F.when(frequent, F.col("shingle")))).alias("frequent"),
         )
+        .join(sets.select("doc_id", F.size("shingles").alias("n")), "doc_id")
         .withColumn("slack", slack)
         .withColumn("room", F.col("slack") + 1 - (F.col("n") - F.size("rare") - F.size("frequent")))
         .where("room > 0")
@@ -152,6 +168,25 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _comparisons(families: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, component, low, high, side): which blocks each document is compared in.
+
+    Partners' sizes differ by a factor of 100 / percent at most. So a family that does not fit a
+    block is cut into bands of that width, and only blocks of equal or neighbouring bands meet.
+    """
+    counted = families.join(families.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
+    band = F.floor(F.log("n") / F.log(F.lit(100 / min(percent, 99))) + 1e-9)
+    members = counted.withColumn("band", F.when(F.col("size") > BLOCK, band).otherwise(0))
+    cells = members.groupBy("component", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    block = lambda band, number: F.col(band) * F.lit(1 << 32) + number
+    mine = members.join(cells, ["component", "band"]).withColumn("side", block("band", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+    others = cells.select("component", F.col("band").alias("near"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("number"))
+    met = mine.join(others, "component").where(F.abs(F.col("near") - F.col("band")) <= 1).withColumn("other", block("near", F.col("number")))
+    return met.select(
+        F.col("node").alias("doc_id"), "component", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side"
+    )
+
+
 def _links(percent: int):
     """Compares the sets of two blocks, or of one block with itself, and returns each linked
     document with one partner per tree of links found in the task."""
@@ -159,7 +194,7 @@ def _links(percent: int):
     def run(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
         frame = frame.sort_values(["side", "doc_id"])
-        sets = [np.frombuffer(s, np.int64) for s in frame["packed"]]
+        sets = frame["shingles"].tolist()
         sizes, ids, side = np.array([len(s) for s in sets]), frame["doc_id"].to_numpy(), frame["side"].to_numpy()
         shingles, column = np.unique(np.concatenate(sets), return_inverse=True)
         row = np.repeat(np.arange(len(sets)), sizes)
@@ -204,18 +239,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     ranges = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = "doc_id long, n long, fingerprint binary, seen long, part long, hashes binary, owners binary"
-    sketch = stored(rows.where("doc_id IS NOT NULL").mapInPandas(_sketch(size, percent, ranges), schema), "near_duplicates")
-    sizes = sketch.where("part IS NULL").select("doc_id", "n", "fingerprint", "seen")
-    elsewhere = (
-        sketch.where("part IS NOT NULL")
-        .select("part", "hashes", "owners")
-        .groupBy("part")
-        .applyInPandas(_count_shared, "doc_id long, seen long")
-    )
+    schema = "doc_id long, n long, fingerprint binary, seen long, piece long, at long, part long, hashes binary, owners binary"
+    sketch = rows.where("doc_id IS NOT NULL").mapInPandas(_sketch(size, percent, ranges), schema)
+    counted = "piece long, at long, seen long, doc_id long, n long, fingerprint binary"
+    counts = stored(sketch.groupBy("part").applyInPandas(_count_shared, counted), "near_duplicates")
+    sizes = counts.where("n IS NOT NULL").select("doc_id", "n", "fingerprint")
     enough = _shared_needed_column(F.col("n"), percent)
     groups = sizes.where("n > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.max("n").alias("n"))
-    seen = sizes.select("doc_id", "seen").union(elsewhere).groupBy("doc_id").agg(F.sum("seen").alias("seen"))
+    seen = counts.groupBy("piece", "at").agg(F.sum("seen").alias("seen"), F.max("doc_id").alias("doc_id"))
     partnered = groups.join(seen, F.col("first_id") == F.col("doc_id")).where(F.col("seen") >= enough).select("doc_id").distinct()
     partnered = broadcast_if_small(stored(partnered, "near_duplicates"))
 
@@ -223,30 +254,18 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
         for frame in frames:
             for piece in text_slices(frame, "text"):
                 sets = [s.view(np.int64) for s in shingle_sets(piece["text"].tolist(), size)]
-                yield pd.DataFrame({"doc_id": piece["doc_id"], "n": [len(s) for s in sets], "shingles": sets, "packed": [s.tobytes() for s in sets]})
+                yield pd.DataFrame({"doc_id": piece["doc_id"], "shingles": sets})
 
     sets = stored(
-        rows.join(partnered, "doc_id", "left_semi").mapInPandas(pack, "doc_id long, n long, shingles array<long>, packed binary").where("n > 0"),
+        rows.join(partnered, "doc_id", "left_semi").mapInPandas(pack, "doc_id long, shingles array<long>").where("size(shingles) > 0"),
         "near_duplicates",
     )
-    entries = stored(_prefixes(sets.select("doc_id", "n", "shingles"), percent), "near_duplicates")
+    entries = stored(_prefixes(sets, percent), "near_duplicates")
     buckets = entries.groupBy("entry").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     families = connected_components(entries.join(buckets, "entry").select(F.col("doc_id").alias("a"), "b"))
-    blocks = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = (
-        families.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.col("node").alias("doc_id"),
-            "component",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            F.col("block").alias("side"),
-        )
-    )
+    placed = _comparisons(families.join(sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("n")), "node"), percent)
     links = (
-        placed.join(sets.select("doc_id", "packed"), "doc_id")
+        placed.join(sets, "doc_id")
         .groupBy("component", "low", "high")
         .applyInPandas(_links(percent), "a long, b long")
     )
@@ -257,10 +276,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     known = sizes.join(named, "fingerprint", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
-    unnamed = rows.where("doc_id IS NULL").mapInPandas(pack, "doc_id long, n long, shingles array<long>, packed binary")
-    return known.union(unnamed.select("doc_id", "n", F.lit(None).cast("long")))
+    unnamed = rows.where("doc_id IS NULL").mapInPandas(pack, "doc_id long, shingles array<long>")
+    return known.union(unnamed.select("doc_id", F.size("shingles").cast("long"), F.lit(None).cast("long")))
 
 
 def _shared_needed_column(n: Column, percent: int) -> Column:
     """`_shared_needed` for the smallest partner that a set of n can have."""
-    return 1 + F.floor(F.ceil(n * percent / 100) / 16)
+    return 1 + F.floor(F.ceil(n * percent / 100) / 4)
