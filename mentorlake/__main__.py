@@ -93,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
         analysis.show(truncate=False)
         failed = any(r["status"] == FAIL for r in report)
     if failed:
-        logging.getLogger("mentorlake").error("validation failed: orphan-booking threshold exceeded")
+        logging.getLogger("mentorlake").error("too many bookings belong to users that the export lacks")
         return 1
     return 0
 

@@ -79,7 +79,9 @@ def _sweep(raw_events: DataFrame, start_type: str, end_type: str) -> DataFrame:
     )
     days = Window.partitionBy(*_PAIR).orderBy("bucket")
     before = days.rowsBetween(Window.unboundedPreceding, -1)
-    after = days.rowsBetween(1, Window.unboundedFollowing)
+    # Look-ahead windows run backwards: a frame that grows from the partition's start is updated
+    # row by row, one that ends at its last row is computed anew for every row.
+    after = Window.partitionBy(*_PAIR).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     carries = per_bucket.select(
         *_PAIR,
         "bucket",
@@ -108,8 +110,9 @@ def _sweep(raw_events: DataFrame, start_type: str, end_type: str) -> DataFrame:
 
     order = Window.partitionBy(*_PAIR, "bucket").orderBy("phase", "t", "kind", "id")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    following = order.rowsBetween(1, Window.unboundedFollowing)
-    strictly_later = Window.partitionBy(*_PAIR, "bucket").orderBy("tk").rangeBetween(1, Window.unboundedFollowing)
+    backwards = Window.partitionBy(*_PAIR, "bucket").orderBy(*map(F.desc, ("phase", "t", "kind", "id")))
+    following = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    strictly_later = Window.partitionBy(*_PAIR, "bucket").orderBy(F.desc("tk")).rangeBetween(Window.unboundedPreceding, -1)
     swept = rows.select(
         *_PAIR,
         "phase",

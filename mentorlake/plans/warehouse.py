@@ -67,9 +67,9 @@ def ingest(spark: SparkSession, input_dir: str, store: TableStore, tables: list[
         check = unknown_event_mentor_count(store.read("raw_booking_events"), store.read("raw_mentors"))
         row = check.first()
         if row["status"] == WARNING:
-            log.warning("%d booking events reference unknown mentor ids", row["unknown_mentor_events"])
+            log.warning("%d events name a mentor that the tier sheet lacks", row["unknown_mentor_events"])
         else:
-            log.info("mentor ids consistent across sources")
+            log.info("the tier sheet lists every mentor named in the events")
     for name in wanted:
         log.info("%s: %d rows", name, store.read(name).count())
     return check

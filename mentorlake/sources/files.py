@@ -2,13 +2,15 @@
 
 Spark does not detect a JSON file's layout, and the wrong choice loses rows silently
 (JSON lines read as one multi-line document keep only the first record).  The layout is
-therefore taken from the first non-blank byte of the first file, or given by the caller.
+therefore taken from the first non-blank byte of each file, or given by the caller.
 Both readers use a fixed all-text schema bound by field or header name, and fail on a
 malformed record instead of skipping it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,40 +27,32 @@ EVENT_JSON_SCHEMA = StructType(
 _SNIFF_BYTES = 4096
 
 
-def _first_data_file(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(hconf)
-    status = fs.getFileStatus(p)
-    if not status.isDirectory():
-        return fs, p
-    files = sorted(
-        (s.getPath() for s in fs.listStatus(p) if s.isFile()),
-        key=lambda q: q.getName(),
-    )
-    for q in files:
-        name = q.getName()
-        if not name.startswith(("_", ".")):
-            return fs, q
-    raise FileNotFoundError(f"no data file under {path}")
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    """The file `path`, or the data files directly in the folder `path`, by name."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(p).isDirectory():
+        return [path]
+    found = sorted(str(s.getPath()) for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
+    if not found:
+        raise FileNotFoundError(f"no data file under {path}")
+    return found
 
 
 def sniff_json_layout(spark: SparkSession, path: str) -> str:
-    """`array` when the first non-blank character is `[`, else `lines`.
+    """`array` when the first non-blank character of the file is `[`, else `lines`.
 
-    Only the first few kilobytes of one file are read, through the cluster's file system.
+    Of a folder the first file counts. Only the first few kilobytes are read, through the
+    cluster's file system.
     """
-    fs, p = _first_data_file(spark, path)
-    stream = fs.open(p)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_data_files(spark, path)[0])
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
     try:
-        while True:
-            chunk = bytes(stream.readNBytes(_SNIFF_BYTES))
-            if not chunk:
-                return "lines"
+        while chunk := bytes(stream.readNBytes(_SNIFF_BYTES)):
             for ch in chunk.decode("utf-8", errors="ignore"):
                 if not ch.isspace() and ch != "\ufeff":
                     return "array" if ch == "[" else "lines"
+        return "lines"
     finally:
         stream.close()
 
@@ -66,17 +60,19 @@ def sniff_json_layout(spark: SparkSession, path: str) -> str:
 def read_events_json(spark: SparkSession, path: str, layout: str | None = None) -> DataFrame:
     """Read booking events from JSON in either layout with a fixed text schema.
 
-    `user_id` may be a JSON number or string; both read as the same text.  JSON lines
-    split across tasks; a single JSON array is one record and cannot be split, so large
-    logs should be delivered as lines.
+    A folder may hold files of both layouts: each file is read its own way unless `layout`
+    names one for all.  `user_id` may be a JSON number or string; both read as the same text.
+    JSON lines split across tasks; a single JSON array is one record and cannot be split, so
+    large logs should be delivered as lines.
     """
-    layout = layout or sniff_json_layout(spark, path)
-    if layout not in ("array", "lines"):
+    if layout not in (None, "array", "lines"):
         raise ValueError(f"unknown JSON layout {layout!r}")
+    files: dict[str, list[str]] = {}
+    for file in _data_files(spark, path):
+        files.setdefault(layout or sniff_json_layout(spark, file), []).append(file)
     reader = spark.read.schema(EVENT_JSON_SCHEMA).option("mode", "FAILFAST")
-    if layout == "array":
-        reader = reader.option("multiLine", True)
-    return reader.json(path)
+    parts = [reader.option("multiLine", kind == "array").json(paths) for kind, paths in files.items()]
+    return reduce(DataFrame.union, parts)
 
 
 def read_users_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -82,3 +82,11 @@ def test_impossible_dates_fail_without_ansi(spark):
         assert str(clean_events(ok).first()["event_timestamp"]) == "2024-02-29 10:00:00.500000"
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_folder_with_both_json_layouts_loses_no_row(spark, tmp_path):
+    # made-up events: an array file first, then a file of one object per line
+    (tmp_path / "a.json").write_text('[{"event_id": "e1", "user_id": 1}, {"event_id": "e2", "user_id": "2"}]')
+    (tmp_path / "b.json").write_text('{"event_id": "e3"}\n{"event_id": "e4"}\n{"event_id": "e5"}\n')
+    rows = read_events_json(spark, str(tmp_path)).collect()
+    assert sorted(r["event_id"] for r in rows) == ["e1", "e2", "e3", "e4", "e5"]
