@@ -1,11 +1,14 @@
 """Session settings and shared locations.
 
 Jobs that store tables or cut lineage use the shared folder the cluster names in
-`spark.checkpoint.dir`; it is read from the running session, never invented here.
+`spark.checkpoint.dir`; it is read from the running session. Only a session that runs in one
+process and names none gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +27,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="mentorlake-"))
+        return spark.conf.get("spark.checkpoint.dir")
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
 
 
