@@ -8,7 +8,8 @@
     python -m mentorlake incremental --input IN --output OUT [--max-runs N]
     python -m mentorlake stream --job JOB --landing LAND --output OUT [--input IN]
 
-IN is a folder with booking_events, user_export and mentor_tiers as Parquet; OUT is the
+IN is a folder with booking_events, user_export and mentor_tiers as Parquet; `ingest` and
+`run` also take --users-csv, --events-json and --mentors-csv together in its place. OUT is the
 warehouse folder (one Parquet folder per table, replaced whole on every run).
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import SparkSession
 from mentorlake.operators.quality import FAIL
 from mentorlake.plans import warehouse
 from mentorlake.session import use_utc
+from mentorlake.sources.files import InputFiles
 from mentorlake.sources.store import TableStore
 
 
@@ -61,11 +63,18 @@ def main(argv: list[str] | None = None) -> int:
     )
     parser.add_argument("--landing", help="stream: folder where event files land")
     parser.add_argument("--input", help="folder of raw input tables")
+    parser.add_argument("--users-csv", help="ingest, run: headed CSV file of users")
+    parser.add_argument("--events-json", help="ingest, run: JSON file or folder of booking events")
+    parser.add_argument("--mentors-csv", help="ingest, run: headed CSV file of the mentor sheet")
     parser.add_argument("--output", required=True, help="warehouse folder")
     parser.add_argument("--max-runs", type=int, default=None, help="incremental: stop after this many daily runs")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
-    if args.stage in ("ingest", "run", "incremental") and not args.input:
+    files = [args.users_csv, args.events_json, args.mentors_csv]
+    from_files = args.stage in ("ingest", "run") and all(files)
+    if any(files) and (not from_files or args.input):
+        parser.error("ingest and run take either --input or all three input files")
+    if args.stage in ("ingest", "run", "incremental") and not (args.input or from_files):
         parser.error(f"{args.stage} needs --input")
     if args.stage == "stream" and not (args.job and args.landing):
         parser.error("stream needs --job and --landing")
@@ -73,9 +82,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"stream --job {args.job} needs --input for the dimension tables")
     spark = _session()
     store = TableStore(spark, args.output)
+    source = InputFiles(spark, *files) if from_files else args.input
     failed = False
     if args.stage == "ingest":
-        warehouse.ingest(spark, args.input, store)
+        warehouse.ingest(spark, source, store)
     elif args.stage == "transform":
         warehouse.transform(store)
     elif args.stage == "validate":
@@ -89,7 +99,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.stage == "analyze":
         warehouse.analyze(store).show(truncate=False)
     else:
-        report, analysis = warehouse.run(spark, args.input, args.output)
+        report, analysis = warehouse.run(spark, source, args.output)
         analysis.show(truncate=False)
         failed = any(r["status"] == FAIL for r in report)
     if failed:

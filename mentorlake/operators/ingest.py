@@ -77,7 +77,7 @@ def load_mentors(mentors: DataFrame) -> DataFrame:
     """Raw mentors: every sheet column by name, unchanged, `hourly_rate` as bigint."""
     return mentors.select(
         *[
-            F.col(c).cast("bigint").alias(c) if c == "hourly_rate" else F.col(c).cast("string").alias(c)
+            _strict_bigint(c).alias(c) if c == "hourly_rate" else F.col(c).cast("string").alias(c)
             for c in RAW_MENTOR_COLUMNS
         ]
     )

@@ -99,6 +99,9 @@ def churn_risk(users: DataFrame, raw_events: DataFrame, sessions: DataFrame, men
         F.when(F.size("_s") == 1, F.when(F.col("_s")[0] == "churned", 1).when(F.col("_s")[0] == "active", 0)).alias("churned"),
     )
     rows = labelled.join(user_features(raw_events, sessions, mentors), "user_id", "left").withColumn("_key", F.col("user_id"))
+    # a user without events has been away for the whole log, not since today
+    length = raw_events.agg((F.max(epoch_micros("event_timestamp")) - F.min(epoch_micros("event_timestamp"))) / MICROS_PER_DAY).scalar()
+    rows = rows.withColumn("days_since_last", F.coalesce("days_since_last", length))
     scored, _ = fit_and_score(rows, CHURN_FEATURES, "churned")
     return scored.select(
         "user_id", F.col("churned").cast("int").alias("churned"),
@@ -117,13 +120,19 @@ def rebooking_propensity(
 ) -> DataFrame:
     """Every user's first session scored for a second session within 30 days.
 
+    `sessions` holds each session once. `rebooked` is null, and not trained on, while the 30 days
+    after a first session reach past the last one logged. A mentor listed twice counts once.
+
     Output: (user_id, session_id, tier, rebooked, rebook_probability, in_training).
     """
+    mentors = mentors.groupBy("mentor_id").agg(F.min("tier").alias("tier"), F.min("hourly_rate").alias("hourly_rate"))
+    last_start = sessions.agg(F.max(epoch_micros("started_at"))).scalar()
+    closed = epoch_micros(F.col("first.started_at")) + 30 * MICROS_PER_DAY <= last_start
     firsts = any_mentor_users(sessions, mentors)
     first_rows = firsts.select(
         "user_id", F.col("first.session_id").alias("session_id"), "tier",
         F.col("first.mentor_id").alias("mentor_id"), F.col("first.started_at").alias("started_at"),
-        F.col("rebooked").cast("int").alias("rebooked"),
+        F.when(F.col("rebooked"), 1).when(closed, 0).alias("rebooked"),
     )
     detail = sessions.groupBy("session_id").agg(
         F.min("duration_minutes").cast("double").alias("duration_minutes"),

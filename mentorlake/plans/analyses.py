@@ -261,7 +261,7 @@ def rebooking_propensity_model(spark: SparkSession, input_dir: str) -> DataFrame
     from mentorlake.operators.models_ml import rebooking_propensity
 
     m = Model(spark, input_dir)
-    return rebooking_propensity(m.fct_sessions, m.dim_mentors, m.dim_users, m.fct_booking_events)
+    return rebooking_propensity(m.sessions_first_end_only, m.dim_mentors, m.dim_users, m.fct_booking_events)
 
 
 def platform_activity(spark: SparkSession, input_dir: str) -> DataFrame:

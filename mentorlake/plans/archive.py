@@ -17,11 +17,12 @@ from mentorlake.session import new_run_dir
 def write_archive(raw_events: DataFrame, path: str) -> None:
     """Write `raw_events` under `path/day=<yyyy-MM-dd>/`, replacing those days whole.
 
-    Rows are clustered by day before the write so each task writes few day folders.
+    Rows are clustered by day before the write so each task writes few day folders; large days
+    are split over several tasks.
     """
     by_day = raw_events.withColumn("day", F.to_date("event_timestamp"))
     (
-        by_day.repartition("day")
+        by_day.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -44,9 +45,8 @@ def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_events_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Archive the raw event log by day (written twice to show reruns replace partitions)."""
+    """Archive the raw event log by day."""
     path = f"{new_run_dir(spark, 'archive_events_by_day')}/raw_booking_events"
     raw = Model(spark, input_dir).raw_events
     write_archive(raw, path)
-    write_archive(raw, path)
     return partition_sizes(spark, path)

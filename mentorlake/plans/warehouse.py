@@ -19,6 +19,7 @@ from mentorlake.operators.quality import FAIL, WARNING, quality_report, unknown_
 from mentorlake.operators.rebooking import rebooking_by_variant
 from mentorlake.operators.sessions import build_sessions
 from mentorlake.session import new_run_dir
+from mentorlake.sources.files import InputFiles
 from mentorlake.sources.store import TableStore
 from mentorlake.sources.tables import InputTables
 
@@ -49,12 +50,14 @@ def users_input_count(inputs: InputTables) -> DataFrame:
     )
 
 
-def ingest(spark: SparkSession, input_dir: str, store: TableStore, tables: list[str] | None = None) -> DataFrame:
+def ingest(spark: SparkSession, source: str | InputFiles, store: TableStore, tables: list[str] | None = None) -> DataFrame:
     """Store the raw tables and run the mentor-id check; returns the check's one-row summary.
 
+    `source` is a folder of Parquet tables or names the three input files.
+
     A bad date or timestamp fails the write (strict typing), stopping the stage.
     """
-    inputs = InputTables(spark, input_dir)
+    inputs = InputTables(spark, source) if isinstance(source, str) else source
     wanted = tables or RAW_TABLES
     if "raw_users" in wanted:
         store.write("raw_users", clean_users(inputs.user_export()))
@@ -105,7 +108,7 @@ def analyze(store: TableStore) -> DataFrame:
     return rebooking_by_variant(store.read("fct_sessions"), store.read("dim_mentors"))
 
 
-def refresh(spark: SparkSession, input_dir: str, out_dir: str) -> TableStore:
+def refresh(spark: SparkSession, source: str | InputFiles, out_dir: str) -> TableStore:
     """Full refresh of all seven tables into `out_dir`, replacing partial leftovers.
 
     Tables left without a commit marker by a stopped run are reported and rewritten like
@@ -116,14 +119,14 @@ def refresh(spark: SparkSession, input_dir: str, out_dir: str) -> TableStore:
         state = store.state(name)
         if state == "partial":
             log.warning("replacing partial table %s left by a stopped run", name)
-    ingest(spark, input_dir, store)
+    ingest(spark, source, store)
     transform(store)
     return store
 
 
-def run(spark: SparkSession, input_dir: str, out_dir: str) -> tuple[list, DataFrame]:
+def run(spark: SparkSession, source: str | InputFiles, out_dir: str) -> tuple[list, DataFrame]:
     """End-to-end: refresh, validate, analyse.  Returns (check rows, rebooking table)."""
-    store = refresh(spark, input_dir, out_dir)
+    store = refresh(spark, source, out_dir)
     report = validate(store)
     return report, analyze(store)
 

@@ -1,19 +1,23 @@
-"""File readers for the raw exports: JSON event logs and the CSV users export.
+"""File readers for the raw exports: JSON event logs, the CSV users export and the CSV mentor sheet.
 
 Spark does not detect a JSON file's layout, and the wrong choice loses rows silently
 (JSON lines read as one multi-line document keep only the first record).  The layout is
 therefore taken from the first non-blank byte of each file, or given by the caller.
-Both readers use a fixed all-text schema bound by field or header name, and fail on a
+All readers use a fixed all-text schema bound by field or header name, and fail on a
 malformed record instead of skipping it.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from mentorlake.sources.tables import MENTOR_SHEET_COLUMNS
+
 EVENT_JSON_SCHEMA = StructType(
     [
         StructField("event_id", StringType()),
@@ -25,6 +29,8 @@ EVENT_JSON_SCHEMA = StructType(
 )
 
 _SNIFF_BYTES = 4096
+#: Stands for a quoted empty field while a sheet is read, as an unquoted one means null.
+_EMPTY_TEXT = "\ue000empty\ue000"
 
 
 def _data_files(spark: SparkSession, path: str) -> list[str]:
@@ -95,3 +101,44 @@ def read_users_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     if missing:
         raise ValueError(f"users CSV lacks columns {missing}; header has {df.columns}")
     return df.select(*wanted)
+
+
+def read_mentors_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the headed mentor sheet as text, columns bound by header name in any order.
+
+    Quoted fields may hold commas, doubled quotes and line breaks. An empty field reads as
+    null, a quoted empty field as empty text.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("emptyValue", _EMPTY_TEXT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    missing = [c for c in MENTOR_SHEET_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"mentor sheet lacks columns {missing}; header has {df.columns}")
+    return df.select(*(F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) for c in MENTOR_SHEET_COLUMNS))
+
+
+@dataclass(frozen=True)
+class InputFiles:
+    """The three raw inputs as files: a users CSV, JSON events and a mentors CSV."""
+
+    spark: SparkSession
+    users_csv: str
+    events_json: str
+    mentors_csv: str
+
+    def booking_events(self) -> DataFrame:
+        return read_events_json(self.spark, self.events_json)
+
+    def user_export(self) -> DataFrame:
+        return read_users_csv(self.spark, self.users_csv)
+
+    def mentor_tiers(self) -> DataFrame:
+        return read_mentors_csv(self.spark, self.mentors_csv)

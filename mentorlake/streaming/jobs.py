@@ -70,7 +70,7 @@ def run_booking_facts(spark: SparkSession, landing_dir: str, paths: StreamPaths,
         .start()
     )
     _run(query)
-    return spark.read.parquet(paths.fct_booking_events)
+    return spark.read.schema(facts.schema).parquet(paths.fct_booking_events)
 
 
 # --- hourly counts ---------------------------------------------------------------------
@@ -124,7 +124,7 @@ def run_hourly_counts(
 def final_hourly_windows(spark: SparkSession, paths: StreamPaths, allowance: timedelta = timedelta(days=3)) -> DataFrame:
     """Hourly windows that can no longer change: the stream's event time has passed their
     end plus the lateness allowance, so any later row for them counts as too late."""
-    seen = spark.read.parquet(paths.hourly_progress).agg(F.max("max_event_time")).scalar()
+    seen = versions.read(spark, paths.hourly_progress).agg(F.max("max_event_time")).scalar()
     horizon_us = int((allowance + timedelta(hours=1)).total_seconds() * 1_000_000)
     totals = versions.summed(spark, paths.hourly_deltas, ["window_start", "event_type"], ["events", "too_late"])
     return totals.where(F.unix_micros("window_start") + F.lit(horizon_us) <= epoch_micros(seen))
@@ -201,12 +201,12 @@ def run_sessions(
             .withColumn("pair_bucket", versions.key_bucket(PAIR, state_buckets))
         )
         versions.write_batch(events, paths.session_events, batch_id, ["pair_bucket"])
-        arrived = spark.read.parquet(paths.session_events).where(F.col("batch_id") == batch_id)
+        arrived = versions.read(spark, paths.session_events).where(F.col("batch_id") == batch_id)
         # Only the state partitions of buckets this batch touched are read (at most
         # `state_buckets` small integers reach the driver).
         buckets = [r[0] for r in arrived.select("pair_bucket").distinct().collect()]
         state = (
-            spark.read.parquet(paths.session_events)
+            versions.read(spark, paths.session_events)
             .where(F.col("pair_bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
             .drop("batch_id", "pair_bucket")
         )
@@ -214,7 +214,7 @@ def run_sessions(
         sessions = build_sessions(pair_events)
         versions.write_batch(sessions, paths.sessions, batch_id)
         if mentors is not None:
-            stored = spark.read.parquet(paths.sessions).where(F.col("batch_id") == batch_id).drop("batch_id")
+            stored = versions.read(spark, paths.sessions).where(F.col("batch_id") == batch_id).drop("batch_id")
             firsts = first_two(sessions_with_tier(stored, mentors), PAIR).select(
                 *PAIR, F.col("first.tier").alias("tier"), rebooked_within(horizon_days).alias("rebooked")
             )

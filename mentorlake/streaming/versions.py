@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Store one batch's rows under `batch_id`, replacing an earlier attempt of that batch.
 
-    `partition_by` adds leading partition columns (such as a key bucket) for pruning.
+    `partition_by` adds leading partition columns (such as a key bucket) for pruning. The
+    columns are kept beside the table, so it can be read before any row has arrived.
     """
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if not table_exists(df.sparkSession, f"{path}_columns/_SUCCESS"):
+        rows.where("false").write.mode("overwrite").parquet(f"{path}_columns")
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, "batch_id")
         .parquet(path)
@@ -40,9 +43,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def current(spark: SparkSession, path: str, keys: Sequence[str], key_schema: str | None = None) -> DataFrame:
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """All stored versions; no rows if every batch so far was empty."""
+    return spark.read.schema(spark.read.parquet(f"{path}_columns").schema).parquet(path)
+
+
+def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The latest version of every key's rows."""
-    df = spark.read.parquet(path)
+    df = read(spark, path)
     latest = df.groupBy(*keys).agg(F.max("batch_id").alias("_latest"))
     cond = [df[k].eqNullSafe(latest[k]) for k in keys] + [df["batch_id"] == latest["_latest"]]
     return df.join(latest, cond, "left_semi").drop("batch_id")
@@ -50,4 +58,4 @@ def current(spark: SparkSession, path: str, keys: Sequence[str], key_schema: str
 
 def summed(spark: SparkSession, path: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per key, the sum of every batch's deltas (for tables of additive counts)."""
-    return spark.read.parquet(path).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    return read(spark, path).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])

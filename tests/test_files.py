@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
-from mentorlake.operators.ingest import clean_events, clean_users
-from mentorlake.sources.files import read_events_json, read_users_csv, sniff_json_layout
+from mentorlake.operators.ingest import clean_events, clean_users, load_mentors
+from mentorlake.sources.files import read_events_json, read_mentors_csv, read_users_csv, sniff_json_layout
 
 # Made-up events for the test; user ids mix JSON numbers, strings and nulls.
 EVENTS = [
@@ -90,3 +90,14 @@ def test_folder_with_both_json_layouts_loses_no_row(spark, tmp_path):
     (tmp_path / "b.json").write_text('{"event_id": "e3"}\n{"event_id": "e4"}\n{"event_id": "e5"}\n')
     rows = read_events_json(spark, str(tmp_path)).collect()
     assert sorted(r["event_id"] for r in rows) == ["e1", "e2", "e3", "e4", "e5"]
+
+
+def test_mentor_sheet_keeps_every_character(spark):
+    # made-up sheet: reordered columns, a line break, quotes, a backslash, empty text and null
+    text = 'notes,tier,display_name,hourly_rate,expertise,active_since,mentor_id\n"a, ""b""\n\\c", Gold,"",200,,2024-01-02,M-1 \n'
+    folder = _write(tempfile.mkdtemp(prefix="mentors-"), "m.csv", text)
+    (row,) = load_mentors(read_mentors_csv(spark, folder)).collect()
+    assert row.asDict() == {
+        "mentor_id": "M-1 ", "tier": " Gold", "hourly_rate": 200, "expertise": None,
+        "display_name": "", "active_since": "2024-01-02", "notes": 'a, "b"\n\\c',
+    }

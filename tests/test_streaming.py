@@ -12,7 +12,9 @@ from mentorlake.streaming.jobs import (
     final_hourly_windows,
     run_booking_facts,
     run_hourly_counts,
+    run_orphan_monitor,
     run_sessions,
+    stored_rebooking,
 )
 from tests.compare import multiset
 
@@ -62,3 +64,18 @@ def test_streams_resume_and_match_batch(spark):
     assert got[(9, 1, "booking_requested")] == (2, 0)
     final = {(r["window_start"].day, r["window_start"].hour) for r in final_hourly_windows(spark, paths).collect()}
     assert (1, 10) in final and (9, 10) not in final
+
+
+def test_streams_start_without_bookings_or_sessions(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, paths = f"{root}/landing", StreamPaths(f"{root}/out")
+    users = spark.createDataFrame([("1",)], "user_id string")
+    mentors = spark.createDataFrame([("M-1", "Gold", 200)], "mentor_id string, tier string, hourly_rate long")
+    _land(spark, landing, [SECOND[2]])  # a page view
+    assert run_booking_facts(spark, landing, paths).count() == 0
+    assert run_orphan_monitor(spark, landing, paths, users).count() == 0
+    assert run_sessions(spark, landing, paths, mentors=mentors).count() == 0
+    assert stored_rebooking(spark, paths).count() == 0
+    _land(spark, landing, FIRST)
+    assert run_orphan_monitor(spark, landing, paths, users).count() == 1
+    assert run_sessions(spark, landing, paths, mentors=mentors).count() == 1
