@@ -15,9 +15,12 @@ from mentorlake.llm.common import bounded_sample
 from mentorlake.llm.spans import matches
 from mentorlake.llm.trees import random_forest
 
+#: A candidate never starts inside a string; that and the sign before a value are tested first,
+#: as the look-behind for names is slow.
 CANDIDATE = (
-    r"""(?<=(?i:password|passwd|secret|token|api_key|apikey)\x20{0,2}[=:]\x20{0,2}["']?)[^\s"'=:]{6,}+"""
-    r"|(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])(?=[0-9+/_.-]*+[A-Za-z])[A-Za-z0-9+/_.-]{16,}+(?!@)"
+    r"(?<![A-Za-z0-9+/_.-])(?:"
+    r"""(?<=[=:]\x20{0,2}["']?)(?<=(?i:password|passwd|secret|token|api_key|apikey)\x20{0,2}[=:]\x20{0,2}["']?)[^\s"'=:]{6,}+"""
+    r"|(?=[A-Za-z+/_.-]*+[0-9])(?=[0-9+/_.-]*+[A-Za-z])[A-Za-z0-9+/_.-]{16,}+(?!@))"
 )
 FEATURES = ["length", "changes", "figures", "distinct", "covered", "path", "secret_word", "harmless_word", "assigned"]
 
@@ -69,7 +72,9 @@ def find_secrets(documents: DataFrame, findings: DataFrame, votes: float = VOTES
     words = dictionary(documents)
     reviewed = bounded_sample(findings.where("text IS NOT NULL AND is_secret IS NOT NULL"), "finding_id", SAMPLE)
     rows = reviewed.select(F.col("is_secret").cast("int").alias("label"), F.explode(_described(F.col("text"), words)).alias("m"))
-    forest = random_forest(rows.select("label", *(F.col(f"m.{name}") for name in FEATURES)), FEATURES)
+    known = rows.select("label", *(F.col(f"m.{name}") for name in FEATURES)).persist()  # of bounded size, read several times
+    forest = random_forest(known, FEATURES)
+    known.unpersist()
     found = documents.select("doc_id", F.explode(_described(F.col("text"), words)).alias("m"))
     score = forest({name: F.col(f"m.{name}") for name in FEATURES})
     return found.select("doc_id", "m.start", "m.end", score.alias("score")).where(F.col("score") >= votes)

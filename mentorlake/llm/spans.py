@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MATCH = "array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is evaluated a single time, however often `use` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def matches(text: Column, pattern: str, context: int = 24) -> Column:
     """The leftmost non-overlapping matches of a Java pattern as an array of structs.
 
@@ -15,9 +22,6 @@ def matches(text: Column, pattern: str, context: int = 24) -> Column:
     `context` characters between the match and its neighbours. A text without a match, or a
     null text, gives an empty array.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    rows = F.arrays_zip(F.slice(gaps, 1, F.size(values)).alias("gap"), values.alias("value"), F.slice(gaps, 2, F.size(values)).alias("next"))
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(MATCH).alias("found"))
 
     def step(state: Column, row: Column) -> Column:
@@ -32,8 +36,15 @@ def matches(text: Column, pattern: str, context: int = 24) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
 
-    found = F.aggregate(rows, start, step, lambda state: state["found"])
-    return F.when(F.size(values) > 0, found).otherwise(F.array().cast(MATCH))
+    def placed(values: Column, gaps: Column) -> Column:
+        rows = F.arrays_zip(F.slice(gaps, 1, F.size(values)).alias("gap"), values.alias("value"), F.slice(gaps, 2, F.size(values)).alias("next"))
+        return F.aggregate(rows, start, step, lambda state: state["found"])
+
+    def found(values: Column) -> Column:
+        some = _once(F.split(text, pattern, -1), lambda gaps: placed(values, gaps))
+        return F.when(F.size(values) > 0, some).otherwise(F.array().cast(MATCH))
+
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), found)
 
 
 def digits(value: Column) -> Column:
