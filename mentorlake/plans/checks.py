@@ -13,6 +13,9 @@ log = logging.getLogger(__name__)
 
 
 def _report(name: str, rows: DataFrame) -> DataFrame:
+    """`rows`, with their number logged; kept in Spark's cache, so that the caller's use of
+    them does not build the sessions again."""
+    rows = rows.persist()
     n = rows.count()
     status = q.WARNING if n else q.PASS
     (log.warning if n else log.info)("%s: %s (%d rows)", name, status, n)

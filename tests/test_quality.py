@@ -7,8 +7,10 @@ import pytest
 from mentorlake.operators.quality import (
     ParentKeys,
     flag_not_in,
+    negative_durations,
     not_in,
     orphan_bookings,
+    quality_report,
     unknown_event_mentor_count,
 )
 from mentorlake.operators.rebooking import SAME_MENTOR, rebooking_by_tier
@@ -80,3 +82,16 @@ def test_pct_rounds_half_up_exactly(spark):
     assert got == [12.5, 16.7, 12.5, None, 66.7]
     got2 = [r[0] for r in df.select(pct("n", "d", 2)).collect()]
     assert got2 == [12.5, 16.67, 12.5, None, 66.67]
+
+
+def test_negative_durations_are_listed_and_warn(spark):
+    sessions = spark.createDataFrame(
+        [("s1", "u", "M-1", None, None, -1), ("s2", "u", "M-1", None, None, 0), ("s3", "u", "M-1", None, None, None)],
+        "session_id string, user_id string, mentor_id string, started_at timestamp_ntz, ended_at timestamp_ntz, duration_minutes long",
+    )
+    assert [row["session_id"] for row in negative_durations(sessions).collect()] == ["s1"]
+    users = _keys(spark, ["u"]).withColumnRenamed("k", "user_id")
+    mentors = _keys(spark, ["M-1"]).withColumnRenamed("k", "mentor_id")
+    report = {row[0]: row.asDict() for row in quality_report(sessions, _bookings(spark, ["u"]), users, mentors).collect()}
+    assert report["negative_durations"]["status"] == "WARNING"
+    assert report["session_mentors"]["status"] == "PASS"
