@@ -6,10 +6,9 @@ number groups and spelled-out addresses, which may overlap the rules' spans and
 Boosted trees score them by format and neighbouring words; the spans above a calibrated
 threshold that overlap nothing already kept are added.
 
-The trees learn from the corpus itself. Where a loose span coincides with one that the exact
-rules accept, it counts as personal data; a number that fails the rules does not. Features that
-the rules themselves test (a leading plus, the card checksum) are left out, so the trees carry
-over to other ways of writing.
+The trees learn what the rules cannot find: spelled-out addresses and phone numbers without a
+plus, against dates, order numbers and other harmless figures. The examples are made up and
+stand between words of the corpus, so every corpus teaches all of these formats.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-LOOSE = r"(?<![0-9A-Za-z.])[(]?[0-9](?:[ ().\-/]{0,2}+[0-9]){6,}+(?![0-9A-Za-z])|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9.-]{1,255}+"
-FEATURES = ["length", "figures", "groups", "distinct", "longest", "letters", "phone_word", "card_word", "mail_word", "number_word"]
+LOOSE = r"(?<![0-9A-Za-z.])[(]?[0-9](?:[ ().\-/]{0,2}+[0-9]){6,}+(?![0-9A-Za-z])|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9.-]{1,255}+(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]{1,63}+){0,8}+"
+FEATURES = ["length", "figures", "groups", "distinct", "longest", "letters", "domain", "phone_word", "card_word", "mail_word", "number_word"]
 
 #: Documents for fitting at most, and the precision a threshold must reach on held-out spans.
 SAMPLE, PRECISION = 5000, 0.98
@@ -66,6 +65,7 @@ def _features(match: Column) -> dict[str, Column]:
         "distinct": F.size(F.array_distinct(F.split(digits(value), ""))).cast("double"),
         "longest": F.array_max(F.transform(groups, F.length)).cast("double"),
         "letters": F.length(F.regexp_replace(value, "[^A-Za-z]", "")).cast("double"),
+        "domain": value.rlike(r"(?:[.]| ?[(\[]dot[)\]] ?)[A-Za-z]{2,}[.-]*$").cast("double"),
         "phone_word": word(r"\b(tel|phone|call|fax|mobile)"),
         "card_word": word(r"\b(card|visa|credit|account|iban)"),
         "mail_word": word(r"\b(e-?mail|contact|write)"),
@@ -82,19 +82,65 @@ def _with_rules(documents: DataFrame) -> DataFrame:
     return documents.withColumns({f"_{kind}": rule_spans(text, kind) for kind in KINDS})
 
 
+def made_up_examples(documents: DataFrame) -> DataFrame:
+    """(doc_id, text, label): lines with one loose span each, label 1 for personal data.
+
+    Digits come from a hash of the document's id and words from its text; no line holds real
+    data. Half of the documents put a telling word before the span, the others a word of theirs.
+    """
+    words = F.filter(F.split(F.substring(F.coalesce("text", F.lit("")), 1, 400), "[^A-Za-z]+"), lambda w: F.length(w) > 1)
+    word = lambda i: F.lower(F.coalesce(F.get(words, F.lit(i)), F.lit("word")))
+    seed = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    # 36 digits; the leading one of every group of three is not zero
+    group = lambda i: (F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(900)) + 100).cast("string")
+    number = F.concat(*(group(i) for i in range(12)))
+    part = lambda start, length: F.substring(number, start, length)
+    within = lambda i, low, high: F.lpad((F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(high - low + 1)) + low).cast("string"), len(str(high)), "0")
+    year, month, day = within(20, 1900, 2099), within(21, 1, 12), within(22, 1, 28)
+    a, b, c, d = part(1, 3), part(4, 3), part(7, 4), part(11, 2)
+    text = F.lit
+    personal = [
+        ("phone", [text("("), a, text(") "), b, text("-"), c]),
+        ("call", [a, text("-"), b, text("-"), c]),
+        ("tel", [a, text("."), b, text("."), c]),
+        ("mobile", [text("1 ("), a, text(") "), b, text("-"), c]),
+        ("phone", [text("0"), a, text(" "), b, c]),
+        ("fax", [text("00"), d, text(" "), a, text(" "), b, c]),
+        ("contact", [word(3), text(" [at] "), word(4), text(".com")]),
+        ("mail", [word(3), text("."), word(5), text("(at)"), word(4), text(".org")]),
+        ("write", [word(3), text(" [at] "), word(4), text(" [dot] net")]),
+    ]
+    harmless = [
+        ("on", [year, text("-"), month, text("-"), day]),
+        ("page", [day, text("."), month, text("."), year]),
+        ("from", [year, text("-"), year]),
+        ("order", [part(1, 9)]),
+        ("invoice", [part(1, 12)]),
+        ("no", [part(1, 16)]),
+        ("version", [d, text("."), a, text("."), b, text("."), part(7, 3)]),
+        ("isbn", [text("978-"), part(1, 1), text("-"), part(4, 2), text("-"), part(7, 6), text("-"), part(2, 1)]),
+        ("part", [a, text(" "), b, text(" "), part(7, 3)]),
+        ("meet", [word(3), text(" [at] "), word(4)]),
+    ]
+    told = F.pmod(F.xxhash64(seed, F.lit("told")), F.lit(2)) == 0
+    line = lambda hint, value: F.concat(word(1), text(" "), F.when(told, hint).otherwise(word(2)), text(" "), *value, text(" "), word(6))
+    lines = [F.struct(line(h, v).alias("text"), F.lit(label).alias("label")) for label, some in ((1, personal), (0, harmless)) for h, v in some]
+    return documents.select("doc_id", F.explode(F.array(*lines)).alias("line")).select("doc_id", "line.*")
+
+
 def fit_selector(documents: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> tuple[Score, float]:
     """The trees' score and the least score at which held-out spans reach `precision`.
 
-    Fits on about `sample` documents. If no threshold is precise enough, or the sample shows
-    spans of one sort only, the threshold is above 1: nothing is added to the rules' spans.
+    Fits on examples made for about `sample` documents. If no threshold is precise enough, or there
+    are no documents, the threshold is above 1: nothing is added to the rules' spans.
     """
-    rules = F.concat(*(F.col(f"_{kind}") for kind in KINDS))
-    some = _with_rules(bounded_sample(documents.select("doc_id", "text"), "doc_id", sample))
-    spans = some.select("doc_id", rules.alias("rules"), F.explode(matches(F.col("text"), LOOSE)).alias("match"))
-    label = F.exists("rules", lambda rule: _overlaps(rule, F.col("match"))).cast("int")
-    rows = spans.select(F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("fold"), label.alias("label"), *(c.alias(n) for n, c in _features(F.col("match")).items())).persist()
-    fitting, held = rows.where("fold > 0"), rows.where("fold = 0")
-    if fitting.agg(F.count_distinct("label")).first()[0] < 2:
+    examples = made_up_examples(bounded_sample(documents.select("doc_id", "text"), "doc_id", sample))
+    spans = examples.select("doc_id", "label", F.explode(matches(F.col("text"), LOOSE)).alias("match"))
+    rows = spans.select(F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("fold"), "label", *(c.alias(n) for n, c in _features(F.col("match")).items())).persist()
+    # a few documents make too few folds to hold one out
+    folds = rows.agg(F.count_distinct("fold")).first()[0]
+    fitting, held = (rows.where("fold > 0"), rows.where("fold = 0")) if folds == 3 else (rows, rows)
+    if folds == 0:
         rows.unpersist()
         return (lambda features: F.lit(0.0)), 2.0
     score = boosted_trees(fitting, FEATURES)
@@ -107,7 +153,7 @@ def fit_selector(documents: DataFrame, sample: int = SAMPLE, precision: float =
 
 def find_personal_data(documents: DataFrame, selector: tuple[Score, float] | None = None) -> DataFrame:
     """`documents` with a column `spans`: array of struct(kind, start, end), sorted by the
-    order of `KINDS` (added spans, of kind `number`, last) and start.
+    order of `KINDS` (added spans, of kinds `number` and `address`, last) and start.
 
     Positions count code points, ends are exclusive. A null or empty text has no spans.
     Repeated rows are treated alike; a column named spans is replaced.
@@ -115,19 +161,21 @@ def find_personal_data(documents: DataFrame, selector: tuple[Score, float] | Non
     score, threshold = selector or fit_selector(documents)
     rows = _with_rules(documents)
     rules = F.concat(*(F.col(f"_{kind}") for kind in KINDS))
-    added = F.array().cast(MATCH)
+    added = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
     if threshold <= 1:
         described = F.transform(
             matches(F.col("text"), LOOSE),
             lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), *(c.alias(n) for n, c in _features(m).items())),
         )
         loose = F.filter(described, lambda m: score({name: m[name] for name in FEATURES}) >= threshold)
-        added = F.filter(loose, lambda match: ~F.exists(rules, lambda rule: _overlaps(rule, match)))
+        kept = F.filter(loose, lambda match: ~F.exists(rules, lambda rule: _overlaps(rule, match)))
+        sort = lambda m: F.when(m["letters"] > 0, "address").otherwise("number")
+        added = F.transform(kept, lambda m: F.struct(sort(m).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
     def named(kind: str, found: Column) -> Column:
         return F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
-    spans = F.concat(*(named(kind, F.col(f"_{kind}")) for kind in KINDS), named("number", added))
+    spans = F.concat(*(named(kind, F.col(f"_{kind}")) for kind in KINDS), added)
     return rows.withColumn("spans", spans).drop(*(f"_{kind}" for kind in KINDS))
 
 

@@ -106,6 +106,18 @@ def test_personal_data_spans_and_redaction(spark):
     assert found[2]["spans"] == found[3]["spans"] == [] and found[2]["clean"] is None
 
 
+def test_personal_data_in_other_spellings(spark):
+    # made-up addresses and numbers
+    personal = ["jane.roe [at] example.com", "jroe(at)example.org", "(743) 555-3824", "743-555-3824", "0743 5553824"]
+    harmless = ["2024-05-17", "4785380592391140", "noon [at] home"]
+    texts = [f"the river {value} runs home" for value in personal + harmless]
+    # no text holds anything that the exact rules accept
+    rows = spark.createDataFrame([(i, texts[i % len(texts)], "") for i in range(200)], DOCS)
+    found = personal_data.find_personal_data(rows).withColumn("clean", personal_data.redact(F.col("text"), F.col("spans")))
+    clean = [r["clean"] for r in found.orderBy("doc_id").limit(len(texts)).collect()]
+    assert clean == [f"the river {kind} runs home" for kind in ["<address>"] * 2 + ["<number>"] * 3 + harmless]
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 8)).astype(np.float32)
