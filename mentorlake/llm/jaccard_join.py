@@ -35,6 +35,7 @@ from mentorlake.llm.shingles import shingle_sets
 #: A shingle in more documents than this is frequent; documents per block of a comparison.
 FREQUENT, BLOCK = 16, 256
 _MANY = np.uint32(0xFFFFFFFF)  # stands for "at least two documents" in place of one
+_NO_DOCUMENT = np.int64(-(1 << 63))  # in place of null, which would turn ids into floats and round them
 
 
 def least_overlap(n, percent: int):
@@ -90,7 +91,7 @@ def _sketch(size: int, percent: int, ranges: int):
                 rows = [(k, order[a:b]) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
                 yield pd.DataFrame(
                     {
-                        "doc_id": None,
+                        "doc_id": _NO_DOCUMENT,
                         "n": None,
                         "fingerprint": None,
                         "seen": None,
@@ -120,31 +121,33 @@ def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
     shared = np.repeat(np.logical_or.reduceat(owners == _MANY, first) | (copies > 1), copies) if len(first) else first > 0
     shared = shared & (owners != _MANY)
     found = pd.DataFrame({"piece": pieces[shared], "at": owners[shared].astype(np.int64)})
-    counted = found.groupby(["piece", "at"]).size().rename("seen").reset_index()
+    counted = found.groupby(["piece", "at"]).size().rename("seen").reset_index().assign(doc_id=_NO_DOCUMENT)
     return pd.concat([rows.loc[own, ["piece", "at", "seen", "doc_id", "n", "fingerprint"]], counted])
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """(doc_id, entry): the index entries of every set, as the module's step 2 describes.
 
+    `sets` has doc_id, version and shingles; versions tell the different sets of one document apart.
+
     With n shingles a set may miss `slack` = n - least overlap of them in a partner. If unique
     and rare shingles alone exceed the slack, partners share a rare one. Otherwise partners
     that share no rare shingle overlap in frequent ones only. Each missing shingle breaks two
     neighbouring combinations and each additional one a further, together at most twice the
     slack (one more for rounding), so a prefix longer than that meets a shared combination.
     """
-    tokens = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    tokens = sets.select("doc_id", "version", F.explode("shingles").alias("shingle"))
     counts = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
     slack = F.col("n") - F.ceil(F.col("n") * percent / 100)
     frequent = F.col("documents") > FREQUENT
     per_set = (
         tokens.join(counts, "shingle")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "version")
         .agg(
             F.sort_array(F.collect_list(F.when(~frequent, F.col("shingle")))).alias("rare"),
             F.sort_array(F.collect_list(F.when(frequent, F.col("shingle")))).alias("frequent"),
         )
-        .join(sets.select("doc_id", F.size("shingles").alias("n")), "doc_id")
+        .join(sets.select("doc_id", "version", F.size("shingles").alias("n")), ["doc_id", "version"])
         .withColumn("slack", slack)
         .withColumn("room", F.col("slack") + 1 - (F.col("n") - F.size("rare") - F.size("frequent")))
         .where("room > 0")
@@ -169,7 +172,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _comparisons(families: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, component, low, high, side): which blocks each document is compared in.
+    """(doc_id, version, component, low, high, side): which blocks each set is compared in.
 
     Partners' sizes differ by a factor of 100 / percent at most. So a family that does not fit a
     block is cut into bands of that width, and only blocks of equal or neighbouring bands meet.
@@ -183,7 +186,7 @@ def _comparisons(families: DataFrame, percent: int) -> DataFrame:
     others = cells.select("component", F.col("band").alias("near"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("number"))
     met = mine.join(others, "component").where(F.abs(F.col("near") - F.col("band")) <= 1).withColumn("other", block("near", F.col("number")))
     return met.select(
-        F.col("node").alias("doc_id"), "component", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side"
+        F.col("node").alias("doc_id"), "version", "component", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side"
     )
 
 
@@ -220,7 +223,7 @@ def _links(percent: int):
             if (least == root).all():
                 break
             root = least
-        moved = root != np.arange(len(sets))
+        moved = ids != ids[root]
         return pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})
 
     return run
@@ -256,16 +259,20 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
                 sets = [s.view(np.int64) for s in shingle_sets(piece["text"].tolist(), size)]
                 yield pd.DataFrame({"doc_id": piece["doc_id"], "shingles": sets})
 
-    sets = stored(
-        rows.join(partnered, "doc_id", "left_semi").mapInPandas(pack, "doc_id long, shingles array<long>").where("size(shingles) > 0"),
-        "near_duplicates",
-    )
+    # a set counts once per document: repeats would make its shingles frequent and fill its prefix
+    repeated = sizes.join(partnered, "doc_id", "left_semi").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = broadcast_if_small(stored(repeated, "near_duplicates"))
+    candidates = rows.join(partnered, "doc_id", "left_semi")
+    packed = lambda some: some.mapInPandas(pack, "doc_id long, shingles array<long>").where("size(shingles) > 0")
+    single = packed(candidates.join(repeated, "doc_id", "left_anti")).withColumn("version", F.lit(0).cast("long"))
+    several = packed(candidates.join(repeated, "doc_id", "left_semi")).distinct().withColumn("version", F.xxhash64("shingles"))
+    sets = stored(single.union(several), "near_duplicates")
     entries = stored(_prefixes(sets, percent), "near_duplicates")
     buckets = entries.groupBy("entry").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     families = connected_components(entries.join(buckets, "entry").select(F.col("doc_id").alias("a"), "b"))
-    placed = _comparisons(families.join(sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("n")), "node"), percent)
+    placed = _comparisons(families.join(sets.select(F.col("doc_id").alias("node"), "version", F.size("shingles").alias("n")), "node"), percent)
     links = (
-        placed.join(sets, "doc_id")
+        placed.join(sets, ["doc_id", "version"])
         .groupBy("component", "low", "high")
         .applyInPandas(_links(percent), "a long, b long")
     )

@@ -60,6 +60,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_repeated_rows_hide_no_near_copy(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(0, 40, 2):  # each text comes 50 times, its near copy once
+        words = [f"w{rng.randrange(10**6)}" for _ in range(64)]
+        rows += [(i, " ".join(words), "")] * 50 + [(i + 1, " ".join([*words[:-6], *"abcdef"]), "")]
+    found = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == len(rows) and all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert connected_components(chain).agg(F.count("node"), F.max("component")).first()[:] == (300, 0)
