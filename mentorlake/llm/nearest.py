@@ -124,6 +124,8 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 20, count: int = 20)
         .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0))
         .where(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
     )
+    # before any range picks its best rows, or repeats would take the places of further neighbours
+    valid = stored(valid.distinct(), "vectors")
     keyed = valid.mapInPandas(_keys, "vec_id long, vector array<double>, ordering int, length int, key long")
     ranges = max(ORDERINGS, -(-valid.count() * ORDERINGS // RANGE_ROWS))
     # vec_id splits a vector that many rows repeat over several ranges

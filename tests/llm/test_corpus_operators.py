@@ -144,6 +144,16 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert len(found) == 400
 
 
+def test_repeated_vectors_take_no_places(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(200, 8)))]
+    once, twice = (
+        nearest.nearest_neighbours(spark.createDataFrame(some, "vec_id long, embedding array<double>")).orderBy("query_id", "rank").collect()
+        for some in (rows, rows * 2)
+    )
+    assert len(once) == 200 and twice == once
+
+
 def test_block_reaches_aliases_unless_one_is_allowed(spark):
     canonical = '<link rel="canonical" href="https://bad.test/x">'
     pages = [(1, "https://bad.test/x", None), (2, "https://alias.test/y", canonical), (3, "http://free.test/", ""), (4, None, canonical), (5, "no address", None)]
