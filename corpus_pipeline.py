@@ -21,8 +21,13 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters and texts in no language that the labelled ones teach."""
+    """Drops texts without letters and texts in no language that the labelled ones teach.
+
+    Where no text has a label, every language stays.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, model)
     clear = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(clear).select(*docs.columns)
@@ -31,14 +36,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near duplicates, once.
 
-    Documents without an id are in no group and stay.
+    Different texts that share an id are documents of their own. Documents without an id are in no
+    group and stay.
     """
-    found = stored(jaccard_join.near_duplicates(docs), "near_duplicate_groups").where("doc_id IS NOT NULL")
-    by_id = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"), F.min("component_id").alias("component_id"))
-    extra = broadcast_if_small(by_id.where("component_id < doc_id OR copies > 1").select("doc_id"))
-    repeated = broadcast_if_small(by_id.where("component_id = doc_id AND copies > 1").select("doc_id"))
-    single = docs.join(extra, "doc_id", "left_anti")
-    return single.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*single.columns)).select(*docs.columns)
+    keyed = docs.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    found = jaccard_join.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = stored(found, "near_duplicate_groups").where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("row_key"))
+    groups = groups.agg(F.count(F.lit(1)).alias("copies"), F.min("component_id").alias("component_id"))
+    ids = keyed.where("row_key IS NOT NULL").select("row_key", "doc_id").distinct()
+    members = stored(groups.join(ids, "row_key"), "near_duplicate_members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key", "copies")).alias("first")).select("first.*")
+    repeated = broadcast_if_small(first.where("copies > 1").select("row_key"))
+    # all but the first of each group, and the first itself where it comes several times
+    others = broadcast_if_small(members.join(first.where("copies = 1").select("row_key"), "row_key", "left_anti").select("row_key"))
+    single = keyed.join(others, "row_key", "left_anti").select(*docs.columns)
+    return single.union(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mentorlake.llm import bpe, decontamination, language_id, nearest, personal_data, quality, toxicity, url_filter
 from mentorlake.llm.components import connected_components
 from mentorlake.llm.jaccard_join import near_duplicates
@@ -191,3 +192,13 @@ def test_languages_back_off_to_endings(spark):
     assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und"]
     nothing = language_id.fit_language_model(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert language_id.identify_languages(found.select("doc_id", "text"), nothing).first()["lang_pred"] == "und"
+
+
+def test_pipeline_keeps_texts_that_share_an_id_and_unlabelled_ones(spark):
+    rng = random.Random(13)
+    a, b, c = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, a, None), (5, a, None), (5, b, None), (7, c, None), (7, c, None), (None, c, None), (9, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], rows[5], rows[6]], key=str)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 6
