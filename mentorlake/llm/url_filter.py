@@ -37,6 +37,35 @@ def usual_address(url: Column) -> Column:
     return F.concat(F.lit("https://"), host_of(url), path, F.regexp_replace(query, r"[?&]+$", ""))
 
 
+def _without_dots(path: Column) -> Column:
+    """An absolute path with its `.` and `..` segments carried out."""
+    step = lambda done, part: (
+        F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done)
+        .otherwise(F.concat(done, F.array(part)))
+    )
+    # a dot segment at the end names a folder
+    parts = F.split(F.regexp_replace(path, r"(?s)(/\.\.?)$", "$1/"), "/", -1)
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The address that a link `target` on the page `url` leads to; null for an empty target and
+    for one that is no web address, as `mailto:`."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_replace(path_of(url), r"(?s)[^/]*$", "")
+    path, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+        .when(F.startswith(target, F.lit("/")), F.concat(site, _without_dots(path), rest))
+        .when(F.startswith(target, F.lit("?")), F.concat(site, path_of(url), target))
+        .when(F.startswith(target, F.lit("#")), F.concat(F.regexp_extract(url, r"(?s)^[^#]*", 0), target))
+        .otherwise(F.concat(site, _without_dots(F.concat(F.when(folder == "", "/").otherwise(folder), path)), rest))
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """(a, b): links between addresses of the same page, from `pages` (url, html)."""
     named = pages.where(F.contains("url", F.lit("://")))
@@ -44,7 +73,8 @@ def alias_links(pages: DataFrame) -> DataFrame:
     targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
     # few pages hold such a tag; finding its word first is much cheaper than trying the patterns
     tagged = named.where(F.lower("html").rlike("canonical|refresh"))
-    stated = tagged.select(F.col("url").alias("a"), F.explode(targets).alias("b")).where(F.contains("b", F.lit("://")))
+    stated = tagged.select(F.col("url").alias("a"), F.explode(targets).alias("target"))
+    stated = stated.where("target != ''").select("a", resolved(F.col("target"), F.col("a")).alias("b")).where("b IS NOT NULL")
     return usual.union(stated).union(stated.select("b", usual_address(F.col("b")))).where("a != b").distinct()
 
 

@@ -155,6 +155,21 @@ def test_repeated_vectors_take_no_places(spark):
     assert len(once) == 200 and twice == once
 
 
+def test_block_reaches_relative_links(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [
+        (1, "https://shop.test/de/list/a?x=1", link("../../bad/x")),
+        (2, "https://shop.test/b", link("/bad/y")),
+        (3, "https://shop.test/c", '<meta http-equiv="refresh" content="0; url=//blocked.test/z">'),
+        (4, "https://shop.test/bad2/d", link("page2.html")),
+        (5, "https://shop.test/e", link("mailto:a@blocked.test")),
+        (6, "https://shop.test", link("bad/w")),
+    ]
+    rules = spark.createDataFrame([("shop.test", "/bad/", "block"), ("blocked.test", "/", "block"), ("shop.test", "/bad2/page2", "block")], "host string, path string, verdict string")
+    found = url_filter.filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow", 6: "block"}
+
+
 def test_block_reaches_aliases_unless_one_is_allowed(spark):
     canonical = '<link rel="canonical" href="https://bad.test/x">'
     pages = [(1, "https://bad.test/x", None), (2, "https://alias.test/y", canonical), (3, "http://free.test/", ""), (4, None, canonical), (5, "no address", None)]
