@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentorlake.llm import bpe, decontamination, jaccard_join, language_id, nearest, personal_data, quality, toxicity, url_filter
+from mentorlake.llm import bpe, decontamination, jaccard_join, language_id, license_scan, nearest, periodic_runs, personal_data, quality, toxicity, url_filter
 from mentorlake.llm.common import fold_of, read_table
 
 #: Host, path and verdict of the URL rules in force.
@@ -102,3 +102,39 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     model = quality.fit_quality(documents, _labelled(documents, read_table(spark, folder, "labels"), "quality"))
     return _decided(quality.score_quality(documents, model), 0.3)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the most repeated one, and digests of all runs
+    and of the text without repeats."""
+    found = periodic_runs.find_runs(documents)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[k].cast("string") for k in ("start", "length", "period"))), F.lit("\n")))
+    most = found.withColumn("most", periodic_runs.most_repeated(F.col("runs")))
+    return most.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license labels: where license phrases stand, and what notices add."""
+    found = license_scan.scan_licenses(read_table(spark, folder, "documents"))
+    phrases = F.filter("spans", lambda s: s["literal"])
+    labels = lambda spans: F.array_join(F.sort_array(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    start = lambda s: s["start"].cast("long")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, start)).alias("first_word"),
+        F.array_max(F.transform(phrases, start)).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"),
+    )
