@@ -68,20 +68,23 @@ def _keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, count: int, prune: bool) -> pd.DataFrame:
-    """The `count` best rows of `rows` for each query, by inner product, then smaller vec_id."""
+    """The `count` best rows of `rows` for each query, by inner product, then smaller vec_id. With
+    `prune`, only those that come before the query's last neighbour so far (`least`, `last`)."""
     found = []
     if len(queries) and len(rows):
         vectors, ids = np.stack(rows["vector"].to_numpy()).astype(float), rows["vec_id"].to_numpy()
         asked, names = np.stack(queries["vector"].to_numpy()).astype(float), queries["vec_id"].to_numpy()
+        least = queries["least"].to_numpy() if prune else np.full(len(asked), -np.inf)
+        last = queries["last"].to_numpy() if prune else np.full(len(asked), np.iinfo(np.int64).max)
         if prune:
             centre = vectors.mean(axis=0)
             radius = np.linalg.norm(vectors - centre, axis=1).max()
             most = asked @ centre + np.linalg.norm(asked, axis=1) * radius
-            open_ = most * (1 + 1e-9) + 1e-9 >= queries["least"].fillna(-np.inf).to_numpy()
-            asked, names = asked[open_], names[open_]
+            open_ = most * (1 + 1e-9) + 1e-9 >= least
+            asked, names, least, last = asked[open_], names[open_], least[open_], last[open_]
         for start in range(0, len(asked), 256):
             rough = asked[start : start + 256] @ vectors.T
-            for scores, vector, name in zip(rough, asked[start : start + 256], names[start : start + 256]):
+            for at, (scores, vector, name) in enumerate(zip(rough, asked[start : start + 256], names[start : start + 256]), start):
                 scores[ids == name] = -np.inf
                 near = np.arange(len(ids))
                 if len(ids) > count:
@@ -91,6 +94,7 @@ def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, count: int, prune: bool)
                 near = near[ids[near] != name]
                 exact = (vectors[near] * vector).sum(axis=1)
                 best = np.lexsort((ids[near], -exact))[:count]
+                best = best[(exact[best] > least[at]) | ((exact[best] == least[at]) & (ids[near][best] < last[at]))]
                 found.append(pd.DataFrame({"query_id": name, "vec_id": ids[near][best], "score": exact[best]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
@@ -136,12 +140,12 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 20, count: int = 20)
     asked = curve.where(F.col("vec_id") % every == 0)
     around = curve.withColumn("range", F.explode(F.array(F.col("range") - 1, F.col("range"), F.col("range") + 1)))
     window = _compare(asked, around, ["ordering", "length", "range"], count, prune=False)
-    least = window.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    least = window.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"), F.col("vec_id").alias("last"))
     first = curve.where("ordering = 0")
     groups = max(1, -(-first.where(F.col("vec_id") % every == 0).count() // QUERY_ROWS))
     deal = F.pmod(F.xxhash64("vec_id"), F.lit(groups))
     places = first.select("length", "range").distinct()
-    questions = first.where(F.col("vec_id") % every == 0).join(least, "vec_id", "left").drop("range").withColumn("deal", deal).join(places, "length")
+    questions = first.where(F.col("vec_id") % every == 0).join(least, "vec_id", "left").fillna({"least": float("-inf"), "last": 2**63 - 1}).drop("range").withColumn("deal", deal).join(places, "length")
     answers = first.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     wider = _compare(questions.withColumn("deal", F.col("deal").cast("int")), answers, ["deal", "length", "range"], count, prune=True)
     merged = _best(window.drop("rank").union(wider.drop("rank")).distinct(), count)
