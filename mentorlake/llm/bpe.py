@@ -27,9 +27,9 @@ SPLIT = (
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
 
-#: Pieces per query, distinct pieces remembered per worker, and the length in bytes above
+#: Pieces per query, distinct pieces remembered per task, and the length in bytes above
 #: which a piece is merged by a heap: the query would need one step per merged byte.
-QUERY_PIECES, REMEMBERED, LONG_PIECE = 50_000, 600_000, 200
+QUERY_PIECES, REMEMBERED, LONG_PIECE = 50_000, 200_000, 200
 
 ENCODE_SQL = """
 WITH RECURSIVE state AS (
@@ -83,10 +83,16 @@ class PieceCodec:
         ]
         merges = pa.table({"pair": [pair for pair, _ in halves], "merged": [rank for _, rank in halves]})
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merges")
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM vocabulary")
 
+    def close(self) -> None:
+        """Gives its memory back."""
+        self.db.close()
+        self.seen.clear()
+        pa.default_memory_pool().release_unused()
+
     def _contract_long(self, piece: bytes) -> list[int]:
         """The same merges for one long piece: a heap yields the leftmost pair of least rank."""
         end = len(piece)
@@ -167,17 +173,6 @@ class PieceCodec:
         return decoded
 
 
-_codecs: dict[str, PieceCodec] = {}
-
-
-def _codec(name: str, ranks) -> PieceCodec:
-    """The worker's codec; a Spark worker process runs many tasks and keeps it."""
-    if name not in _codecs:
-        _codecs.clear()
-        _codecs[name] = PieceCodec(ranks.value)
-    return _codecs[name]
-
-
 def encode_and_decode(documents: DataFrame, rank_file: str) -> DataFrame:
     """Per row of `documents`: doc_id, n_tokens, ids and decoded.
 
@@ -188,10 +183,16 @@ def encode_and_decode(documents: DataFrame, rank_file: str) -> DataFrame:
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_file))  # one vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(rank_file, ranks)
+        codec = PieceCodec(ranks.value)
+        try:
+            yield from encoded_batches(codec, batches)
+        finally:  # the worker process serves later tasks of any kind
+            codec.close()
+
+    def encoded_batches(codec: PieceCodec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                batch = whole.slice(start, 2000)
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
                 lists = batch.column("pieces")
                 pieces = lists.flatten().dictionary_encode()
                 encoded = codec.encode(pieces.dictionary.to_pylist())

@@ -17,6 +17,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand texts to Python `rows` at a time; the usual 10,000 whole documents and what is made of
+    them take hundreds of MB in every worker, which the next stage's workers still hold."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written once as Parquet in the cluster's shared folder and read back.
 
@@ -38,16 +44,16 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """About `limit` rows at most, chosen by a hash of `key`; all rows if there are fewer.
+def bounded_sample(rows: DataFrame, limit: int, total: int | None = None) -> DataFrame:
+    """About `limit` distinct rows at most, chosen by a hash of all columns; all rows if there are fewer.
 
-    Only for fitting models. The choice does not depend on partitions or run.
+    Only for fitting models. The choice does not depend on partitions or run. `total` is the number
+    of rows, where it is known.
     """
-    share = limit / max(rows.count(), 1)
+    share = limit / max(rows.count() if total is None else total, 1)
     if share >= 1:
         return rows
-    bucket = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000))
-    return rows.where(bucket < int(share * 1_000_000))
+    return rows.where(F.xxhash64(F.lit("sample"), *rows.columns) < int(share * 2**64) - 2**63).distinct()
 
 
 def text_slices(frame: pd.DataFrame, column: str, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentorlake.llm.common import bounded_sample, text_slices
 
-#: Bounds of the model: documents to fit on, words kept, longest n-gram.
-SAMPLE, WORDS, LONGEST = 20_000, 40_000, 5
+#: Bounds of the model: documents to fit on, words kept for each language, longest n-gram.
+SAMPLE, WORDS, LONGEST = 20_000, 10_000, 5
 WORD = r"[^\W\d_]+"
 UNDETERMINED = "und"
 
@@ -37,7 +37,7 @@ class LanguageModel:
         """The row of a known word, or the rows of an unseen word's longest known n-grams."""
         if (known := self.words.get(word)) is not None:
             return [known]
-        marked = f" {word[:40]} "  # the ends of a word tell most; no word needs more
+        marked = f" {word} "  # whole: text without spaces is one word
         for length in range(min(LONGEST, len(marked)), 0, -1):
             found = [self.grams[g] for i in range(len(marked) - length + 1) if (g := marked[i : i + length]) in self.grams]
             if found:
@@ -59,13 +59,16 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
 def fit_language_model(labelled: DataFrame, sample: int = SAMPLE, words: int = WORDS) -> LanguageModel:
     """Learns from `labelled` (doc_id, text, lang); rows without text or lang are left out.
 
-    Spark counts the words of about `sample` documents; the `words` most frequent ones form the
-    model, so its size is bounded. Without labelled rows the model knows no language.
+    Spark counts the words of about `sample` documents; the `words` most frequent ones of each
+    language form the model, so that a rare language has its share and the size is bounded.
+    Without labelled rows the model knows no language.
     """
-    rows = bounded_sample(labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang"), "doc_id", sample)
-    tokens = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    counted = tokens.groupBy("word", "lang").count().groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("counts"), F.sum("count").alias("total"))
-    top = counted.orderBy(F.desc("total"), "word").limit(words).collect()
+    rows = bounded_sample(labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang"), sample)
+    tokens = rows.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).where("word <> ''")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    counted = tokens.groupBy("word", "lang").count().withColumn("place", place).groupBy("word")
+    found = counted.agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("counts"), F.min("place").alias("place"))
+    top = found.where(F.col("place") <= words).orderBy("place", "word").collect()
     languages = sorted({lang for row in top for lang in row["counts"]})
     counts = np.array([[row["counts"].get(lang, 0) for lang in languages] for row in top], float).reshape(len(top), len(languages))
     owners: dict[str, list[int]] = defaultdict(list)

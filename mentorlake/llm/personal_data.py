@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentorlake.llm.common import bounded_sample
-from mentorlake.llm.spans import MATCH, digits, luhn, matches
+from mentorlake.llm.spans import MATCH, blocks, clear_of, digits, luhn, matches, once, running
 from mentorlake.llm.trees import Score, boosted_trees
 
 KINDS = ("email", "ip", "card", "phone")
@@ -73,10 +73,6 @@ def _features(match: Column) -> dict[str, Column]:
     }
 
 
-def _overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
-
-
 def _with_rules(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     return documents.withColumns({f"_{kind}": rule_spans(text, kind) for kind in KINDS})
@@ -134,7 +130,7 @@ def fit_selector(documents: DataFrame, sample: int = SAMPLE, precision: float =
     Fits on examples made for about `sample` documents. If no threshold is precise enough, or there
     are no documents, the threshold is above 1: nothing is added to the rules' spans.
     """
-    examples = made_up_examples(bounded_sample(documents.select("doc_id", "text"), "doc_id", sample))
+    examples = made_up_examples(bounded_sample(documents.select("doc_id", "text"), sample))
     spans = examples.select("doc_id", "label", F.explode(matches(F.col("text"), LOOSE)).alias("match"))
     rows = spans.select(F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("fold"), "label", *(c.alias(n) for n, c in _features(F.col("match")).items())).persist()
     # a few documents make too few folds to hold one out
@@ -168,7 +164,7 @@ def find_personal_data(documents: DataFrame, selector: tuple[Score, float] | Non
             lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), *(c.alias(n) for n, c in _features(m).items())),
         )
         loose = F.filter(described, lambda m: score({name: m[name] for name in FEATURES}) >= threshold)
-        kept = F.filter(loose, lambda match: ~F.exists(rules, lambda rule: _overlaps(rule, match)))
+        kept = clear_of(loose, rules)
         sort = lambda m: F.when(m["letters"] > 0, "address").otherwise("number")
         added = F.transform(kept, lambda m: F.struct(sort(m).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
@@ -180,16 +176,21 @@ def find_personal_data(documents: DataFrame, selector: tuple[Score, float] | Non
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """`text` with every span replaced by its kind in angle brackets; of overlapping spans the
-    first, and longest of equal starts, stands for all."""
-    order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("neg"), s["kind"].alias("kind"))))
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        end, fresh = -s["neg"], s["start"] >= state["at"]
-        kept = F.substring(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
-        parts = F.when(fresh, F.concat(state["parts"], F.array(kept, F.concat(F.lit("<"), s["kind"], F.lit(">"))))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], end).alias("at"), parts.alias("parts"))
-
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(order, begin, step, rest)).otherwise(text)
+    """`text` with every span (kind, start, end) replaced by its kind in angle brackets; of overlapping
+    spans the first, and longest of equal starts, stands for all."""
+    order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].cast("bigint").alias("start"), (-s["end"]).cast("bigint").alias("neg"), s["kind"].alias("kind"))))
+
+    def fresh(rows: Column) -> Column:
+        """Spans that begin where all earlier ones have ended, each with the end of the one before."""
+        reached = running(F.transform(rows, lambda s: -s["neg"]), lambda a, b: F.greatest(a, b))
+        return F.filter(F.arrays_zip(rows.alias("span"), reached.alias("after")), lambda row: row["span"]["start"] >= row["after"])
+
+    def replaced(rows: Column) -> Column:
+        """The text up to the last span of `rows`; cut out once, as finding a place in a long text takes time."""
+        first, last = F.element_at(rows, 1)["after"], -F.element_at(rows, -1)["span"]["neg"]
+        piece = lambda part, row: F.substring(part, (row["after"] - first + 1).cast("int"), (row["span"]["start"] - row["after"]).cast("int"))
+        marked = lambda part: F.transform(rows, lambda row: F.concat(piece(part, row), F.lit("<"), row["span"]["kind"], F.lit(">")))
+        return F.array_join(once(F.substring(text, (first + 1).cast("int"), (last - first).cast("int")), marked), "")
+
+    whole = lambda rows: F.concat(F.array_join(F.transform(blocks(rows), replaced), ""), F.substring(text, (1 + F.array_max(F.transform(spans, lambda s: s["end"]))).cast("int"), F.length(text)))
+    return F.when(F.size(spans) > 0, once(once(order, fresh), whole)).otherwise(text)

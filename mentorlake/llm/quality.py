@@ -117,8 +117,8 @@ def fit_quality(documents: DataFrame, labelled: DataFrame, sample: int = SAMPLE)
     """
     prior = labelled.agg(F.avg("label")).first()[0]
     prior = 0.5 if prior is None else min(max(float(prior), 0.01), 0.99)
-    good = bounded_sample(labelled.where("label = 1 AND text IS NOT NULL"), "doc_id", sample)
-    web = bounded_sample(documents.where("text IS NOT NULL"), "doc_id", sample)
+    good = bounded_sample(labelled.where("label = 1 AND text IS NOT NULL"), sample)
+    web = bounded_sample(documents.where("text IS NOT NULL"), sample)
     positive, unlabelled = (_measured(rows).toPandas().to_numpy() for rows in (good, web))
     if not len(positive) or not len(unlabelled):
         empty = np.zeros((len(MEASURES), INTERVALS))

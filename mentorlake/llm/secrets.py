@@ -28,10 +28,9 @@ FEATURES = ["length", "changes", "figures", "distinct", "covered", "path", "secr
 SAMPLE, DICTIONARY, VOTES = 20_000, 300, 0.5
 
 
-def dictionary(documents: DataFrame, words: int = DICTIONARY, sample: int = 5000) -> list[str]:
-    """The most frequent lower-case words of four letters or more in a sample of documents."""
-    rows = bounded_sample(documents.select("doc_id", "text"), "doc_id", sample)
-    tokens = rows.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[a-z]{4,}\b"), F.lit(0))).alias("word"))
+def dictionary(documents: DataFrame, words: int = DICTIONARY) -> list[str]:
+    """The most frequent lower-case words of four letters or more in all documents."""
+    tokens = documents.select(F.explode(F.split("text", "[^A-Za-z0-9_]+")).alias("word")).where(F.col("word").rlike("^[a-z]{4,}$"))
     return [row["word"] for row in tokens.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
@@ -70,7 +69,7 @@ def find_secrets(documents: DataFrame, findings: DataFrame, votes: float = VOTES
     each give their own.
     """
     words = dictionary(documents)
-    reviewed = bounded_sample(findings.where("text IS NOT NULL AND is_secret IS NOT NULL"), "finding_id", SAMPLE)
+    reviewed = bounded_sample(findings.where("text IS NOT NULL AND is_secret IS NOT NULL"), SAMPLE)
     rows = reviewed.select(F.col("is_secret").cast("int").alias("label"), F.explode(_described(F.col("text"), words)).alias("m"))
     known = rows.select("label", *(F.col(f"m.{name}") for name in FEATURES)).persist()  # of bounded size, read several times
     forest = random_forest(known, FEATURES)

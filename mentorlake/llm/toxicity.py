@@ -71,7 +71,7 @@ def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> pd.DataFrame:
     Fits on about `sample` rows, in an order that depends on their ids alone. Rows without text
     or label are left out; without any rows there are no weights and every score is 0.5.
     """
-    rows = bounded_sample(labelled.where("text IS NOT NULL AND label IS NOT NULL").select("doc_id", "text", "label"), "doc_id", sample)
+    rows = bounded_sample(labelled.where("text IS NOT NULL AND label IS NOT NULL").select("doc_id", "text", "label"), sample)
     ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
     return ordered.mapInPandas(_train, "slot long, weight double").toPandas()
 
