@@ -67,7 +67,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--events-json", help="ingest, run: JSON file or folder of booking events")
     parser.add_argument("--mentors-csv", help="ingest, run: headed CSV file of the mentor sheet")
     parser.add_argument("--output", required=True, help="warehouse folder")
-    parser.add_argument("--max-runs", type=int, default=None, help="incremental: stop after this many daily runs")
+    parser.add_argument("--max-runs", type=int, default=None, help="incremental: stop after this many runs")
+    parser.add_argument("--days", type=int, default=1, help="incremental: days of arrivals in one run")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     files = [args.users_csv, args.events_json, args.mentors_csv]
@@ -93,7 +94,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.stage == "incremental":
         from mentorlake.plans.incremental import refresh_incrementally
 
-        refresh_incrementally(spark, args.input, args.output, stop_after=args.max_runs)
+        refresh_incrementally(spark, args.input, args.output, stop_after=args.max_runs, days=args.days)
     elif args.stage == "stream":
         _stream(spark, args)
     elif args.stage == "analyze":
