@@ -3,6 +3,7 @@
     python -m mentorlake ingest    --input IN --output OUT
     python -m mentorlake transform --output OUT
     python -m mentorlake validate  --output OUT      # exit status 1 when the gate fails
+    python -m mentorlake test      --output OUT      # every table test; exit status 1 when one fails
     python -m mentorlake analyze   --output OUT
     python -m mentorlake run       --input IN --output OUT
     python -m mentorlake incremental --input IN --output OUT [--max-runs N]
@@ -21,12 +22,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from mentorlake.operators import table_tests
 from mentorlake.operators.quality import FAIL
 from mentorlake.plans import warehouse
 from mentorlake.session import use_utc
 from mentorlake.sources.files import InputFiles
 from mentorlake.sources.store import TableStore
 
+log = logging.getLogger("mentorlake")
+
 
 def _session() -> SparkSession:
     spark = SparkSession.builder.appName("mentorlake").config("spark.ui.enabled", "false").getOrCreate()
@@ -55,7 +59,7 @@ def _stream(spark: SparkSession, args) -> None:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="mentorlake", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("stage", choices=["ingest", "transform", "validate", "analyze", "run", "incremental", "stream"])
+    parser.add_argument("stage", choices=["ingest", "transform", "validate", "test", "analyze", "run", "incremental", "stream"])
     parser.add_argument(
         "--job",
         choices=["booking_facts", "hourly_counts", "orphan_monitor", "sessions", "rebooking"],
@@ -91,6 +95,11 @@ def main(argv: list[str] | None = None) -> int:
         warehouse.transform(store)
     elif args.stage == "validate":
         failed = any(r["status"] == FAIL for r in warehouse.validate(store))
+    elif args.stage == "test":
+        results = table_tests.run_tests({name: store.read(name) for name in table_tests.COLUMNS}).collect()
+        for r in results:
+            log.log(logging.INFO if r["failures"] == 0 else logging.WARNING, "%s.%s %s: %s (%d rows)", *r[:3], r["status"], r["failures"])
+        failed = any(r["status"] == FAIL for r in results)
     elif args.stage == "incremental":
         from mentorlake.plans.incremental import refresh_incrementally
 
@@ -104,7 +113,7 @@ def main(argv: list[str] | None = None) -> int:
         analysis.show(truncate=False)
         failed = any(r["status"] == FAIL for r in report)
     if failed:
-        logging.getLogger("mentorlake").error("too many bookings belong to users that the export lacks")
+        log.error("too many bookings belong to users that the export lacks")
         return 1
     return 0
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentorlake.functions import parse_event_time
-from mentorlake.operators import activity, audits, bookings, session_stats
+from mentorlake.operators import activity, audits, bookings, cube, forecast, session_stats
 from mentorlake.operators import rebooking as rb
 from mentorlake.plans.model import Model
 
+log = logging.getLogger(__name__)
+
 
 # --- event log -------------------------------------------------------------------------
 
@@ -267,3 +272,19 @@ def rebooking_propensity_model(spark: SparkSession, input_dir: str) -> DataFrame
 def platform_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per client platform and month: events, active users, session starts, booking requests."""
     return activity.platform_activity(Model(spark, input_dir).inputs.booking_events())
+
+
+def session_metrics_cube(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sessions, users and minutes by month, tier and company, with every subtotal."""
+    m = Model(spark, input_dir)
+    return cube.session_metrics_cube(m.fct_sessions, m.dim_mentors, m.dim_users)
+
+
+def mentor_demand_forecast(spark: SparkSession, input_dir: str, from_month: dt.date = dt.date(2025, 9, 1)) -> DataFrame:
+    """Sessions that each listed mentor will start in the three months from `from_month`; logs the error
+    beside that of repeating last month."""
+    m = Model(spark, input_dir)
+    rows = forecast.forecast_demand(m.raw_events, m.dim_mentors, from_month)
+    errors = forecast.forecast_errors(rows).first()
+    log.info("demand forecast: off by %.0f sessions in all, repeating last month by %.0f", errors["forecast_error"], errors["last_month_error"])
+    return rows

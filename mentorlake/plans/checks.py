@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from mentorlake.operators import quality as q
+from mentorlake.operators import table_tests
 from mentorlake.plans.model import Model
 
 log = logging.getLogger(__name__)
@@ -49,3 +50,9 @@ def quality_gate(spark: SparkSession, input_dir: str) -> DataFrame:
     """All three checks, one row each; only orphan_bookings can be FAIL."""
     m = Model(spark, input_dir)
     return q.quality_report(m.fct_sessions, m.fct_booking_events, m.dim_users, m.dim_mentors)
+
+
+def warehouse_test_suite(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every declared test of the four modelled tables, one row each."""
+    m = Model(spark, input_dir)
+    return table_tests.run_tests({name: getattr(m, name) for name in table_tests.COLUMNS})

@@ -673,3 +673,59 @@ SELECT platform,
        CAST(count(*) FILTER (WHERE event_type = 'booking_requested') AS BIGINT) AS bookings_requested
 FROM booking_events GROUP BY 1, 2
 """
+
+SESSION_METRICS_CUBE_SQL = f"""
+WITH tiers AS (
+    SELECT mentor_id, CASE WHEN count(DISTINCT tier) = 1 THEN min(tier) END AS tier FROM ({DIM_MENTORS_SQL}) GROUP BY 1
+),
+companies AS (SELECT user_id, min(company_id) AS company_id FROM ({RAW_USERS_SQL}) GROUP BY 1),
+s AS (
+    SELECT f.*, CAST(date_trunc('month', started_at) AS DATE) AS month, tier, company_id
+    FROM ({FCT_SESSIONS_SQL}) f LEFT JOIN tiers USING (mentor_id) LEFT JOIN companies USING (user_id)
+    WHERE started_at IS NOT NULL
+)
+SELECT grouping(month) = 0 AS by_month, grouping(tier) = 0 AS by_tier, grouping(company_id) = 0 AS by_company,
+       month, tier, company_id, count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users,
+       CAST(sum(duration_minutes) AS BIGINT) AS minutes
+FROM s GROUP BY CUBE (month, tier, company_id)
+"""
+
+_MODEL_SQL = {
+    "dim_users": RAW_USERS_SQL, "dim_mentors": DIM_MENTORS_SQL, "fct_sessions": FCT_SESSIONS_SQL, "fct_booking_events": FCT_BOOKING_EVENTS_SQL,
+}
+
+
+def _test(table: str, column: str, test: str, fails: str) -> str:
+    return f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{test}' AS test, (SELECT count(*) FROM {table} t WHERE {fails}) AS failures"
+
+
+def _table_tests() -> str:
+    """One query for each test, over all four tables."""
+    columns = {
+        "dim_users": "user_id company_id signup_date status",
+        "dim_mentors": "mentor_id tier hourly_rate",
+        "fct_sessions": "session_id user_id mentor_id started_at duration_minutes",
+        "fct_booking_events": "event_id user_id mentor_id event_timestamp event_type",
+    }
+    tests = [_test(t, c, "not_null", f"{c} IS NULL") for t, names in columns.items() for c in names.split()]
+    for table, names in columns.items():
+        key = names.split()[0]
+        tests.append(_test(table, key, "unique", f"{key} IN (SELECT {key} FROM {table} GROUP BY 1 HAVING count(*) > 1)"))
+    tests.append(_test("dim_users", "status", "accepted_values", "status NOT IN ('active', 'churned')"))
+    tests.append(_test("dim_mentors", "tier", "accepted_values", "tier NOT IN ('Gold', 'Silver', 'Bronze')"))
+    for table in ("fct_sessions", "fct_booking_events"):
+        for column, parent in (("user_id", "dim_users"), ("mentor_id", "dim_mentors")):
+            known = f"SELECT {column} FROM {parent} WHERE {column} IS NOT NULL"
+            tests.append(_test(table, column, "relationships", f"{column} IS NOT NULL AND {column} NOT IN ({known})"))
+    tests.append(_test("fct_sessions", "duration_minutes", "not_negative", "duration_minutes < 0"))
+    return " UNION ALL ".join(tests)
+
+
+WAREHOUSE_TEST_SUITE_SQL = f"""
+WITH {", ".join(f"{name} AS ({statement})" for name, statement in _MODEL_SQL.items())},
+gate AS ({CHECK_ORPHAN_BOOKINGS_SQL})
+SELECT table_name, column_name, test, failures,
+       CASE WHEN table_name = 'fct_booking_events' AND column_name = 'user_id' AND test = 'relationships' THEN (SELECT status FROM gate)
+            WHEN failures = 0 THEN 'PASS' ELSE 'WARNING' END AS status
+FROM ({_table_tests()})
+"""

@@ -72,6 +72,8 @@ JOBS = [
     (analyses.rebooking_by_user_status, S.REBOOKING_BY_USER_STATUS_SQL),
     (analyses.tier_transition_counts, S.TIER_TRANSITION_COUNTS_SQL),
     (analyses.rebooking_rate_intervals, S.REBOOKING_RATE_INTERVALS_SQL),
+    (analyses.session_metrics_cube, S.SESSION_METRICS_CUBE_SQL),
+    (checks.warehouse_test_suite, S.WAREHOUSE_TEST_SUITE_SQL),
 ]
 
 

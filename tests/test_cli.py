@@ -37,6 +37,7 @@ def test_run_exits_1_when_gate_fails(spark):
     store = TableStore(spark, out)
     assert all(store.state(t) == "complete" for t in ("raw_users", "raw_booking_events", "raw_mentors", "dim_users", "dim_mentors", "fct_sessions", "fct_booking_events"))
     assert main(["validate", "--output", out]) == 1
+    assert main(["test", "--output", out]) == 1
 
 
 def test_stages_pass_when_gate_holds(spark):
@@ -45,4 +46,5 @@ def test_stages_pass_when_gate_holds(spark):
     assert main(["ingest", "--input", folder, "--output", out]) == 0
     assert main(["transform", "--output", out]) == 0
     assert main(["validate", "--output", out]) == 0
+    assert main(["test", "--output", out]) == 0
     assert main(["analyze", "--output", out]) == 0
