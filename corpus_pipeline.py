@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentorlake.llm import bpe, decontamination, jaccard_join, language_id, personal_data
-from mentorlake.llm.common import broadcast_if_small, read_table, stored
+from mentorlake.llm.common import broadcast_if_small, read_table, stored, use_small_batches
 from mentorlake.llm.queries import VOCABULARY
 
 #: A text whose best language gets less than this share of the evidence has no clear language.
@@ -25,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Where no text has a label, every language stays.
     """
+    use_small_batches(spark)
     model = language_id.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -39,6 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Different texts that share an id are documents of their own. Documents without an id are in no
     group and stay.
     """
+    use_small_batches(spark)
     keyed = docs.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
     found = jaccard_join.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     groups = stored(found, "near_duplicate_groups").where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("row_key"))
@@ -71,6 +73,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of the bytes that they decode to."""
+    use_small_batches(spark)
     tokens = bpe.encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     return tokens.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
