@@ -62,14 +62,16 @@ def clean_users(users: DataFrame) -> DataFrame:
     return typed.distinct()
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Raw booking events: one row per delivered row, ids as plain text, times parsed."""
+def clean_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw booking events: one row per delivered row, ids as plain text, times parsed; further columns
+    named in `keep` as they are."""
     return events.select(
         F.col("event_id").cast("string").alias("event_id"),
         plain_user_id(F.col("user_id").cast("string")).alias("user_id"),
         F.col("mentor_id").cast("string").alias("mentor_id"),
         parse_event_time(F.col("timestamp").cast("string")).alias("event_timestamp"),
         F.col("event_type").cast("string").alias("event_type"),
+        *keep,
     )
 
 

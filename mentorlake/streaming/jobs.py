@@ -44,7 +44,7 @@ def _run(query, timeout_s: float | None = None) -> None:
         raise query.exception()
 
 
-def _batch_stream(spark, landing_dir, max_files, handler, checkpoint) -> None:
+def batch_stream(spark, landing_dir, max_files, handler, checkpoint) -> None:
     query = (
         event_stream(spark, landing_dir, max_files)
         .writeStream.foreachBatch(handler)
@@ -111,7 +111,7 @@ def run_hourly_counts(
         # the event-time progress of this batch, for deciding which windows are final
         versions.write_batch(rows.agg(F.max("t").alias("max_event_time")), paths.hourly_progress, batch_id)
 
-    _batch_stream(spark, landing_dir, max_files, handle, paths.checkpoint_hourly)
+    batch_stream(spark, landing_dir, max_files, handle, paths.checkpoint_hourly)
     totals = versions.summed(spark, paths.hourly_deltas, ["window_start", "event_type"], ["events", "too_late"])
     return totals.select(
         "window_start",
@@ -153,7 +153,7 @@ def run_orphan_monitor(
         )
         versions.write_batch(deltas, paths.orphan_deltas, batch_id)
 
-    _batch_stream(spark, landing_dir, max_files, handle, paths.checkpoint_orphans)
+    batch_stream(spark, landing_dir, max_files, handle, paths.checkpoint_orphans)
     totals = versions.summed(spark, paths.orphan_deltas, ["day"], ["bookings", "orphans"])
     return totals.select(
         "day",
@@ -220,7 +220,7 @@ def run_sessions(
             )
             versions.write_batch(firsts, paths.pair_rebooking, batch_id)
 
-    _batch_stream(spark, landing_dir, max_files, handle, paths.checkpoint_sessions)
+    batch_stream(spark, landing_dir, max_files, handle, paths.checkpoint_sessions)
     return versions.current(spark, paths.sessions, PAIR)
 
 
