@@ -254,18 +254,16 @@ def wilson_intervals(rates: DataFrame, total: str = "total_pairs", z: float = WI
 
 def retention_answer(by_variant: DataFrame) -> DataFrame:
     """One row per variant: Gold, Silver and Bronze rates, Gold over Silver, and whether
-    Gold retains best (the headline answer of the retention analysis)."""
+    Gold retains best (the headline answer of the retention analysis). Comparisons use the
+    unrounded rates."""
     tiers = ("Gold", "Silver", "Bronze")
     wide = by_variant.groupBy("variant").agg(
-        *[F.max(F.when(F.col("tier") == t, F.col("rebooking_rate_pct"))).alias(f"{t.lower()}_rate_pct") for t in tiers]
+        *[F.max(F.when(F.col("tier") == t, F.col("rebooking_rate_pct"))).alias(f"{t.lower()}_rate_pct") for t in tiers],
+        *[F.max(F.when(F.col("tier") == t, F.col("rebooked") / F.col("total"))).alias(t.lower()) for t in tiers],
     )
     return wide.select(
         "variant",
         *[f"{t.lower()}_rate_pct" for t in tiers],
-        F.when(F.col("silver_rate_pct") > 0, F.round(F.col("gold_rate_pct") / F.col("silver_rate_pct"), 2))
-        .cast("double")
-        .alias("gold_over_silver"),
-        (
-            (F.col("gold_rate_pct") > F.col("silver_rate_pct")) & (F.col("gold_rate_pct") > F.col("bronze_rate_pct"))
-        ).alias("gold_retains_best"),
+        F.when(F.col("silver") > 0, F.round(F.col("gold") / F.col("silver"), 2)).cast("double").alias("gold_over_silver"),
+        ((F.col("gold") > F.col("silver")) & (F.col("gold") > F.col("bronze"))).alias("gold_retains_best"),
     )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mentorlake.operators import survival
 from mentorlake.operators.rebooking import (
     ANY_MENTOR,
     SAME_MENTOR,
@@ -44,3 +46,10 @@ def retention_answer(spark: SparkSession, input_dir: str) -> DataFrame:
 
     m = Model(spark, input_dir)
     return answer(rebooking_by_variant(m.fct_sessions, m.dim_mentors))
+
+
+def rebooking_survival_by_tier(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per tier and day, the share of pairs rebooked by then, open pairs counted as long as watched."""
+    m = Model(spark, input_dir)
+    until = m.raw_events.agg(F.max("event_timestamp")).first()[0]
+    return survival.rebooking_survival(survival.watched_pairs(m.fct_sessions, m.dim_mentors, until))

@@ -655,12 +655,15 @@ w AS (
     SELECT variant,
            max(rebooking_rate_pct) FILTER (WHERE tier = 'Gold') AS gold_rate_pct,
            max(rebooking_rate_pct) FILTER (WHERE tier = 'Silver') AS silver_rate_pct,
-           max(rebooking_rate_pct) FILTER (WHERE tier = 'Bronze') AS bronze_rate_pct
+           max(rebooking_rate_pct) FILTER (WHERE tier = 'Bronze') AS bronze_rate_pct,
+           max(rebooked / total) FILTER (WHERE tier = 'Gold') AS gold,
+           max(rebooked / total) FILTER (WHERE tier = 'Silver') AS silver,
+           max(rebooked / total) FILTER (WHERE tier = 'Bronze') AS bronze
     FROM r GROUP BY variant
 )
 SELECT variant, gold_rate_pct, silver_rate_pct, bronze_rate_pct,
-       CASE WHEN silver_rate_pct > 0 THEN round(gold_rate_pct / silver_rate_pct, 2) END AS gold_over_silver,
-       gold_rate_pct > silver_rate_pct AND gold_rate_pct > bronze_rate_pct AS gold_retains_best
+       CASE WHEN silver > 0 THEN round(gold / silver, 2) END AS gold_over_silver,
+       gold > silver AND gold > bronze AS gold_retains_best
 FROM w
 """
 
