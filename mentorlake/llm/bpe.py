@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mentorlake.llm.common import release_memory
+
 #: The split pattern of the rank files, with white space spelled out for Java.
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
@@ -29,7 +31,7 @@ SPLIT = (
 
 #: Pieces per query, distinct pieces remembered per task, and the length in bytes above
 #: which a piece is merged by a heap: the query would need one step per merged byte.
-QUERY_PIECES, REMEMBERED, LONG_PIECE = 50_000, 200_000, 200
+QUERY_PIECES, REMEMBERED, LONG_PIECE = 20_000, 200_000, 200
 
 ENCODE_SQL = """
 WITH RECURSIVE state AS (
@@ -91,7 +93,7 @@ class PieceCodec:
         """Gives its memory back."""
         self.db.close()
         self.seen.clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def _contract_long(self, piece: bytes) -> list[int]:
         """The same merges for one long piece: a heap yields the leftmost pair of least rank."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,12 +58,21 @@ def bounded_sample(rows: DataFrame, limit: int, total: int | None = None) -> Dat
     return rows.where(F.xxhash64(F.lit("sample"), *rows.columns) < int(share * 2**64) - 2**63).distinct()
 
 
-def text_slices(frame: pd.DataFrame, column: str, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
+def release_memory() -> None:
+    """Gives freed memory back to the system. Python workers outlive their tasks, and what they keep is
+    missing to the executor, whichever stage comes next."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not every C library has it
+        trim(0)
+
+
+def text_slices(frame: pd.DataFrame, column: str, chars: int = 500_000) -> Iterator[pd.DataFrame]:
     """Consecutive pieces of `frame` of about `chars` characters each, so that what a task
     derives from texts stays small; a longer text is a piece of its own."""
     sizes = frame[column].str.len().fillna(0).cumsum()
     for _, piece in frame.groupby((sizes // chars).to_numpy(), sort=True):
         yield piece
+    release_memory()
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = 2_000_000) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentorlake.llm.common import broadcast_if_small, stored, text_slices
+from mentorlake.llm.common import broadcast_if_small, release_memory, stored, text_slices
 from mentorlake.llm.components import connected_components
 from mentorlake.llm.shingles import shingle_sets
 
@@ -207,7 +207,7 @@ def _links(percent: int):
         order = np.argsort(column, kind="stable")
         column, row = column[order], row[order]
         overlap = np.zeros((len(sets), len(sets)), np.float32)
-        width = min(4096, int(column[-1]) + 1) if len(column) else 1
+        width = min(1024, int(column[-1]) + 1) if len(column) else 1
         for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
             a, b = np.searchsorted(column, [start, start + width])
             holds = np.zeros((len(sets), width), np.float32)
@@ -216,14 +216,16 @@ def _links(percent: int):
         linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
         if low != high:
             linked &= side[:, None] != side[None, :]
-        root = np.arange(len(sets))
+        root = np.arange(len(sets), dtype=np.int32)
         while True:  # every document takes the least root among its partners and itself
-            least = np.minimum(root, np.where(linked, root[None, :], len(sets)).min(axis=1))
+            least = np.minimum(root, np.where(linked, root[None, :], np.int32(len(sets))).min(axis=1))
             least = np.minimum(least, least[least])
             if (least == root).all():
                 break
             root = least
         moved = ids != ids[root]
+        del overlap, linked
+        release_memory()
         return pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})
 
     return run
