@@ -5,7 +5,7 @@ if it contains the window's rarest word at the right place, so that one word is
 prefix to join on. Rarity is counted over all documents. Where the word occurs, the document
 must have room for the window around it, and the words there must equal the window's.
 
-The documents' words are read in passing and never shuffled. Only the benchmark side is
+The documents' words are counted where they are read, and only these counts are shuffled. Only the benchmark side is
 broadcast, in blocks of bounded size; a larger benchmark takes more passes.
 """
 
@@ -40,7 +40,7 @@ def _anchored(windows: DataFrame, documents: DataFrame) -> DataFrame:
     """Windows with their rarest word and its place; those with a word that no document has go."""
     placed = windows.select("item_id", "window", F.posexplode("window").alias("place", "word"))
     vocabulary = placed.select("word").distinct()
-    counts = documents.select(F.explode("words").alias("word")).join(vocabulary, "word").groupBy("word").count()
+    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count().join(vocabulary, "word")
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "place")).alias("anchor")
     return (
         placed.join(counts, "word", "left")
