@@ -31,7 +31,7 @@ SPLIT = (
 
 #: Pieces per query, distinct pieces remembered per task, and the length in bytes above
 #: which a piece is merged by a heap: the query would need one step per merged byte.
-QUERY_PIECES, REMEMBERED, LONG_PIECE = 20_000, 200_000, 200
+QUERY_PIECES, REMEMBERED, LONG_PIECE = 8_000, 100_000, 200
 
 ENCODE_SQL = """
 WITH RECURSIVE state AS (
@@ -77,15 +77,16 @@ class PieceCodec:
         self.ranks = ranks
         self.seen: dict[str, bytes] = {}
         self.byte_ids = [ranks[bytes([b])] for b in range(256)]
-        halves = [
+        halves = (
             (ranks[token[:cut]] * 4294967296 + ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        merges = pa.table({"pair": [pair for pair, _ in halves], "merged": [rank for _, rank in halves]})
+        )
+        pairs = np.fromiter(halves, [("pair", np.int64), ("merged", np.int64)])
+        merges = pa.table({"pair": pairs["pair"].copy(), "merged": pairs["merged"].copy()})
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merges")
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM vocabulary")
 
