@@ -73,7 +73,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of the bytes that they decode to."""
-    use_small_batches(spark)
+    use_small_batches(spark, 500)
     tokens = bpe.encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     return tokens.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
