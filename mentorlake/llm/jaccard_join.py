@@ -13,8 +13,8 @@ The join works down from all documents to the few that can have a partner:
    family every pair is compared exactly, in blocks of bounded size; only links leave a task.
 4. Components of the links name each group after its smallest document.
 
-No step emits the pairs of a group, and no link is lost: `tests/llm/test_jaccard_join.py`
-compares with all pairs.
+No step emits the pairs of a group, and no link is lost: the tests
+compare the result with all pairs.
 """
 
 from __future__ import annotations
