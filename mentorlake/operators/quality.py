@@ -82,11 +82,6 @@ def unknown_session_mentors(sessions: DataFrame, mentors: DataFrame) -> DataFram
     return not_in(sessions.select("session_id", "mentor_id"), "mentor_id", ParentKeys.of(mentors, "mentor_id"))
 
 
-def unknown_event_mentors(raw_events: DataFrame, mentors: DataFrame) -> DataFrame:
-    """Raw events of any type whose mentor id is not on the sheet (exact text)."""
-    return not_in(raw_events, "mentor_id", ParentKeys.of(mentors, "mentor_id"))
-
-
 def unknown_event_mentor_count(raw_events: DataFrame, mentors: DataFrame) -> DataFrame:
     """One row: raw events whose mentor id is not on the sheet, and WARNING or PASS.
 
@@ -101,12 +96,6 @@ def unknown_event_mentor_count(raw_events: DataFrame, mentors: DataFrame) -> Dat
     ).select("unknown_mentor_events", status_column(F.col("unknown_mentor_events")).alias("status"))
 
 
-def count_summary(violations: DataFrame, count_name: str, bad: str = WARNING) -> DataFrame:
-    """One row: the number of violation rows and the status."""
-    n = F.count(F.lit(1)).cast("bigint")
-    return violations.agg(n.alias(count_name)).select(count_name, status_column(F.col(count_name), bad).alias("status"))
-
-
 def orphan_bookings(
     bookings: DataFrame, users: DataFrame, max_pct: float = DEFAULT_MAX_ORPHAN_PCT
 ) -> DataFrame:
