@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from mentorlake.operators.sessions import build_sessions
 from mentorlake.plans import analyses, checks, retention, star
+from mentorlake.plans.model import Model
 from tests.conftest import data_dir
 
 JOBS = [
@@ -47,3 +49,11 @@ def test_event_scans_prune_columns_and_push_filters(spark):
     for line in scans:
         assert "properties" not in line and "platform" not in line
         assert "PushedFilters: [" in line and "event_type" in line
+
+
+def test_a_days_starts_and_ends_are_sorted_once(spark):
+    raw = Model(spark, data_dir("sf0.001")).raw_events
+    for sessions in (build_sessions(raw), build_sessions(raw, first_end_only=True)):
+        windows = [line for line in _plan(sessions).splitlines() if " Sort [" in line or " Window [" in line]
+        # a sort for the days of each pair, and one for the events of a day that serves both windows over them
+        assert sum(above.count(" Window [") > 0 and " Sort [" in below for above, below in zip(windows, windows[1:])) == 2
