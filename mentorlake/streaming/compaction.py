@@ -2,8 +2,8 @@
 
 Every batch stores a new version of the sessions of each (user, mentor) pair that it touches. Once an
 arrival day is over, all versions are folded into one table that holds each pair's newest, so readers never
-meet an outdated version. Versions, history and folded table change together with each batch's
-commit, and a batch that runs again after a stop finds itself committed.
+meet an outdated version. Versions and history change together with each batch's commit, a fold with
+its own, and a batch that runs again after a stop finds itself committed.
 """
 
 from __future__ import annotations
@@ -40,6 +40,15 @@ def fold_day(tables: CommittedTables, state: Commit) -> dict[str, list[str]]:
     return parts | {"current_sessions": parts["session_versions"]}
 
 
+def _commit_fold(tables: CommittedTables) -> Commit:
+    """Folds and commits on its own: versions stored later need a higher run number than the folded ones."""
+    state = tables.last()
+    if (parts := fold_day(tables, state)) != state.tables:
+        state = Commit(state.number + 1, parts, state.notes)
+        tables.commit(state)
+    return state
+
+
 def current_sessions(tables: CommittedTables) -> DataFrame:
     """The table of the last fold: one version of each pair, with its `version_day`."""
     return tables.read("session_versions", tables.last().tables["current_sessions"]).drop("run")
@@ -59,16 +68,14 @@ def run_daily_sessions(spark: SparkSession, landing_dir: str, paths: StreamPaths
         if state.notes.get("batch", -1) >= batch_id:
             return
         first, last = (str(day) for day in batch.agg(_day(F.min("ingested_at")), _day(F.max("ingested_at"))).first())
-        parts = {name: list(state.tables.get(name, [])) for name in ("session_events", "session_versions", "current_sessions")}
         if state.number and first > state.notes["day"]:
-            parts = fold_day(tables, state)
+            state = _commit_fold(tables)
+        parts = {name: list(state.tables.get(name, [])) for name in ("session_events", "session_versions", "current_sessions")}
         arrived = clean_events(batch, keep=("ingested_at",))
         if (touched := touched_events(tables, parts, arrived, state.number + 1)) is not None:
             parts["session_versions"].append(tables.write("session_versions", _dated_sessions(touched), state.number + 1))
         tables.commit(Commit(state.number + 1, parts, {"batch": batch_id, "day": last}))
 
     batch_stream(spark, landing_dir, max_files, handle, paths.checkpoint_daily_sessions)
-    state = tables.last()
-    if (parts := fold_day(tables, state)) != state.tables:
-        tables.commit(Commit(state.number + 1, parts, state.notes))
+    _commit_fold(tables)
     return current_sessions(tables)

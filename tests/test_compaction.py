@@ -58,6 +58,13 @@ def test_each_fold_leaves_one_version(spark):
     assert tables.last() == before
 
 
+def test_days_folded_within_one_run(spark):
+    root = tempfile.mkdtemp(prefix="fold-")
+    for rows in DAYS.values():
+        land(spark, f"{root}/in", rows)
+    assert_current(spark, compaction.run_daily_sessions(spark, f"{root}/in", StreamPaths(f"{root}/out"), max_files=1), DAYS)
+
+
 def test_a_stop_within_a_batch_is_made_good(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="fold-")
     paths = StreamPaths(f"{root}/out")
