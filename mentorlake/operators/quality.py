@@ -53,14 +53,18 @@ def not_in(child: DataFrame, column: str, parent: ParentKeys) -> DataFrame:
 
 
 def flag_not_in(child: DataFrame, column: str, parent: ParentKeys, flag: str = "not_in") -> DataFrame:
-    """All rows of `child` with a boolean `flag`: the value of `child[column] NOT IN (parent)`."""
+    """All rows of `child` with a boolean `flag`: the value of `child[column] NOT IN (parent)`.
+
+    For a `child` counted per key: both sides are short and shuffled by key anyway, so the keys are
+    merged where they lie. A broadcast would gather every parent key in the driver.
+    """
     if parent.empty:
         return child.withColumn(flag, F.lit(True))
     if parent.has_null:
         return child.withColumn(flag, F.lit(False))
     hits = parent.keys.select(F.col("key").alias("_parent_key"), F.lit(True).alias("_hit"))
     return (
-        child.join(hits, F.col(column) == F.col("_parent_key"), "left")
+        child.join(hits.hint("merge"), F.col(column) == F.col("_parent_key"), "left")
         .withColumn(flag, F.col(column).isNotNull() & F.col("_hit").isNull())
         .drop("_parent_key", "_hit")
     )
