@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from mentorlake.operators.sessions import build_sessions
 from mentorlake.plans import analyses, checks, retention, star
-from mentorlake.plans.model import Model
 from tests.conftest import data_dir
 
 JOBS = [
@@ -52,7 +53,8 @@ def test_event_scans_prune_columns_and_push_filters(spark):
 
 
 def test_a_days_starts_and_ends_are_sorted_once(spark):
-    raw = Model(spark, data_dir("sf0.001")).raw_events
+    columns = "event_id string, user_id string, mentor_id string, event_timestamp timestamp_ntz, event_type string"
+    raw = spark.createDataFrame([("e1", "1", "M-1", dt.datetime(2024, 5, 1, 10), "session_started")], columns)
     for sessions in (build_sessions(raw), build_sessions(raw, first_end_only=True)):
         windows = [line for line in _plan(sessions).splitlines() if " Sort [" in line or " Window [" in line]
         # a sort for the days of each pair, and one for the events of a day that serves both windows over them
