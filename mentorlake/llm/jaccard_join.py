@@ -2,13 +2,14 @@
 
 The join works down from all documents to the few that can have a partner:
 
-1. Filter. Two linked documents share most of their shingles, so they share several of the
-   smallest hashes. A document whose smallest hashes are (almost) all its own has no partner.
-   Documents with equal sets go on as one.
-2. Prefixes. Among the rest, shingles are ordered from unique over rare to frequent ones. A
-   document that holds enough unique and rare shingles is indexed by single rare shingles. One
-   that consists mostly of frequent shingles gets a longer prefix of two-shingle combinations,
-   neighbours in the common order, which far fewer documents share.
+1. Filter. Two linked documents share most of their shingles, so they also share many
+   combinations of two shingles that are neighbours in the order of hashes. A document whose
+   smallest combinations are (almost) all its own has no partner. Documents with equal sets go
+   on as one.
+2. Prefixes. Among the rest, a document with too many shingles of its own has no partner either.
+   The others are indexed by combinations of neighbours among the shingles that they share. Single
+   shingles would not do: in a large corpus every text shares some with unrelated ones, and such
+   chance meetings would connect most documents into one family.
 3. Verification. Documents connected through shared index entries form families. Within a
    family every pair is compared exactly, in blocks of bounded size; only links leave a task.
 4. Components of the links name each group after its smallest document.
@@ -30,10 +31,10 @@ from pyspark.sql import functions as F
 
 from mentorlake.llm.common import broadcast_if_small, release_memory, stored, text_slices
 from mentorlake.llm.components import connected_components
-from mentorlake.llm.shingles import shingle_sets
+from mentorlake.llm.shingles import CHAIN, mix, shingle_sets
 
-#: A shingle in more documents than this is frequent; documents per block of a comparison.
-FREQUENT, BLOCK = 16, 256
+#: Documents per block of a comparison.
+BLOCK = 256
 _MANY = np.uint32(0xFFFFFFFF)  # stands for "at least two documents" in place of one
 _NO_DOCUMENT = np.int64(-(1 << 63))  # in place of null, which would turn ids into floats and round them
 
@@ -43,14 +44,23 @@ def least_overlap(n, percent: int):
     return -(-n * percent // 100)
 
 
+def _broken(n, percent: int):
+    """The most combinations of a set of n that a partner can lack.
+
+    A shingle that the partner lacks breaks two combinations, one that only the partner has breaks
+    one, and the similarity allows most breaks where all are of the first kind.
+    """
+    return n * (200 - 2 * percent) // 100
+
+
 def _shared_needed(n):
-    """How many of its smallest hashes, beyond those it may miss, a set of n is filtered by."""
-    return 1 + n // 4
+    """How many of its smallest combinations, beyond those it may miss, a set of n is filtered by."""
+    return 1 + n // 8
 
 
 def _sketch(size: int, percent: int, ranges: int):
     """Rows of two kinds: per document its set's size and fingerprint, and packed lists of
-    (small hash, document). Hashes that several documents of a piece share are settled at
+    (hash of a combination, document). Hashes that several documents of a piece share are settled at
     once and leave it as one entry, however many documents hold them. A document goes by its
     place `at` in its piece, and a hash by 32 bits within its range: hashes that then look
     alike only let a document pass the filter that has no partner."""
@@ -63,8 +73,8 @@ def _sketch(size: int, percent: int, ranges: int):
                 sets = [s for part in text_slices(piece, "text") for s in shingle_sets(part["text"].tolist(), size)]
                 n = np.array([len(s) for s in sets], np.int64)
                 ids = piece["doc_id"].to_numpy(np.int64)
-                heads = np.minimum(n, n - least_overlap(n, percent) + _shared_needed(n))
-                hashes = np.concatenate([s[:k] for s, k in zip(sets, heads)])
+                heads = np.clip(_broken(n, percent) + _shared_needed(n), 0, np.maximum(n - 1, 0))
+                hashes = np.concatenate([np.sort(mix(s[:-1] * CHAIN + s[1:]))[:k] for s, k in zip(sets, heads)])
                 owners = np.repeat(np.arange(len(ids)), heads)
                 order = np.argsort(hashes, kind="stable")
                 hashes, owners = hashes[order], owners[order]
@@ -130,45 +140,31 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     `sets` has doc_id, version and shingles; versions tell the different sets of one document apart.
 
-    With n shingles a set may miss `slack` = n - least overlap of them in a partner. If unique
-    and rare shingles alone exceed the slack, partners share a rare one. Otherwise partners
-    that share no rare shingle overlap in frequent ones only. Each missing shingle breaks two
-    neighbouring combinations and each additional one a further, together at most twice the
-    slack (one more for rounding), so a prefix longer than that meets a shared combination.
+    With n shingles a set may miss `slack` = n - least overlap of them in a partner, its own ones
+    among them. Each of these would break two combinations, but they are left out of the order, so
+    a prefix longer than the remaining breaks meets a combination that the partner has too. Sets so
+    small that every combination may break are indexed by their single shingles as well.
     """
     tokens = sets.select("doc_id", "version", F.explode("shingles").alias("shingle"))
     counts = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
-    slack = F.col("n") - F.ceil(F.col("n") * percent / 100)
-    frequent = F.col("documents") > FREQUENT
+    own, broken = F.col("n") - F.size("shared"), F.floor(F.col("n") * (200 - 2 * percent) / 100)
     per_set = (
         tokens.join(counts, "shingle")
         .groupBy("doc_id", "version")
-        .agg(
-            F.sort_array(F.collect_list(F.when(~frequent, F.col("shingle")))).alias("rare"),
-            F.sort_array(F.collect_list(F.when(frequent, F.col("shingle")))).alias("frequent"),
-        )
+        .agg(F.sort_array(F.collect_list("shingle")).alias("shared"))
         .join(sets.select("doc_id", "version", F.size("shingles").alias("n")), ["doc_id", "version"])
-        .withColumn("slack", slack)
-        .withColumn("room", F.col("slack") + 1 - (F.col("n") - F.size("rare") - F.size("frequent")))
-        .where("room > 0")
+        .where(own <= F.col("n") - F.ceil(F.col("n") * percent / 100))
     )
     pairs: Column = F.array_sort(
         F.zip_with(
-            F.slice("frequent", F.lit(1), F.greatest(F.size("frequent") - 1, F.lit(0))),
-            F.slice("frequent", F.lit(2), F.greatest(F.size("frequent") - 1, F.lit(0))),
+            F.slice("shared", F.lit(1), F.size("shared") - 1),
+            F.slice("shared", F.lit(2), F.size("shared") - 1),
             lambda a, b: F.xxhash64(a, b),
         )
     )
-    longer = (F.col("slack") * 2 + 2).cast("int")
-    return per_set.select(
-        "doc_id",
-        F.explode(
-            F.concat(
-                F.slice("rare", F.lit(1), F.col("room").cast("int")),
-                F.when(F.size("rare") < F.col("room"), F.slice(pairs, F.lit(1), longer)).otherwise(F.array().cast("array<long>")),
-            )
-        ).alias("entry"),
-    )
+    longer = F.greatest(broken - 2 * own + 1, F.lit(1)).cast("int")
+    single = F.when(F.col("n") - 1 - broken < 1, F.col("shared")).otherwise(F.array().cast("array<long>"))
+    return per_set.select("doc_id", F.explode(F.concat(F.slice(pairs, F.lit(1), longer), single)).alias("entry"))
 
 
 def _comparisons(families: DataFrame, percent: int) -> DataFrame:
@@ -250,9 +246,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     counts = stored(sketch.groupBy("part").applyInPandas(_count_shared, counted), "near_duplicates")
     sizes = counts.where("n IS NOT NULL").select("doc_id", "n", "fingerprint")
     enough = _shared_needed_column(F.col("n"), percent)
+    different = F.col("n") * (100 - percent) >= percent  # smaller sets link with equal ones only
     groups = sizes.where("n > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.max("n").alias("n"))
     seen = counts.groupBy("piece", "at").agg(F.sum("seen").alias("seen"), F.max("doc_id").alias("doc_id"))
-    partnered = groups.join(seen, F.col("first_id") == F.col("doc_id")).where(F.col("seen") >= enough).select("doc_id").distinct()
+    partnered = groups.join(seen, F.col("first_id") == F.col("doc_id")).where(different & (F.col("seen") >= enough)).select("doc_id").distinct()
     partnered = broadcast_if_small(stored(partnered, "near_duplicates"))
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -290,5 +287,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
 
 
 def _shared_needed_column(n: Column, percent: int) -> Column:
-    """`_shared_needed` for the smallest partner that a set of n can have."""
-    return 1 + F.floor(F.ceil(n * percent / 100) / 4)
+    """How many combinations a set of n shares with any partner's smallest ones, at least: as many as
+    the smallest partner it can have is filtered by, or has unbroken."""
+    least = F.ceil(n * percent / 100)
+    return F.greatest(F.lit(0), F.least(1 + F.floor(least / 8), F.ceil(least * (2 * percent - 100) / 100) - 1))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from mentorlake.llm import bpe, decontamination, language_id, nearest, personal_data, quality, toxicity, url_filter
 from mentorlake.llm.components import connected_components
-from mentorlake.llm.jaccard_join import near_duplicates
+from mentorlake.llm.jaccard_join import _prefixes, near_duplicates
 
 DOCS = "doc_id long, text string, spans string"  # `spans` clashes with a name the operators use
 
@@ -71,6 +71,14 @@ def test_repeated_rows_hide_no_near_copy(spark):
     assert len(found) == len(rows) and all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)
 
 
+def test_chance_meetings_connect_no_families(spark):
+    # pairs of near copies; each pair has one shingle in common with the next pair
+    rows = [(2 * i + k, 0, sorted([i, i + 1, *range(1000 * i + 1000, 1000 * i + 1056), -100 * i - 50 * k - 1])) for i in range(30) for k in (0, 1)]
+    entries = _prefixes(spark.createDataFrame(rows, "doc_id long, version long, shingles array<long>"), 75)
+    met = [set(r[1]) for r in entries.groupBy("entry").agg(F.collect_set("doc_id")).where("size(collect_set(doc_id)) > 1").collect()]
+    assert {frozenset(m) for m in met} == {frozenset((2 * i, 2 * i + 1)) for i in range(30)}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert connected_components(chain).agg(F.count("node"), F.max("component")).first()[:] == (300, 0)
