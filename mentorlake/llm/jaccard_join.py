@@ -39,11 +39,6 @@ _MANY = np.uint32(0xFFFFFFFF)  # stands for "at least two documents" in place of
 _NO_DOCUMENT = np.int64(-(1 << 63))  # in place of null, which would turn ids into floats and round them
 
 
-def least_overlap(n, percent: int):
-    """The fewest shingles a set of n must share with any partner."""
-    return -(-n * percent // 100)
-
-
 def _broken(n, percent: int):
     """The most combinations of a set of n that a partner can lack.
 
@@ -140,10 +135,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     `sets` has doc_id, version and shingles; versions tell the different sets of one document apart.
 
-    With n shingles a set may miss `slack` = n - least overlap of them in a partner, its own ones
-    among them. Each of these would break two combinations, but they are left out of the order, so
-    a prefix longer than the remaining breaks meets a combination that the partner has too. Sets so
-    small that every combination may break are indexed by their single shingles as well.
+    A partner may lack some shingles of a set, and lacks those that no other set has. Each of these
+    would break two combinations, but they are left out of the order, so a prefix longer than the
+    remaining breaks meets a combination that the partner has too. Sets so small that every
+    combination may break are indexed by their single shingles as well.
     """
     tokens = sets.select("doc_id", "version", F.explode("shingles").alias("shingle"))
     counts = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
