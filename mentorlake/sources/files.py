@@ -29,6 +29,10 @@ EVENT_JSON_SCHEMA = StructType(
 )
 
 _SNIFF_BYTES = 4096
+#: A character that no JSON text holds.
+_NO_JSON = "\0"
+#: Spark holds a line in one byte array, which has to be shorter than this.
+_LINE_BYTES = 2_000_000_000
 #: Stands for a quoted empty field while a sheet is read, as an unquoted one means null.
 _EMPTY_TEXT = "\ue000empty\ue000"
 
@@ -45,6 +49,11 @@ def _data_files(spark: SparkSession, path: str) -> list[str]:
     return found
 
 
+def _size(spark: SparkSession, file: str) -> int:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(file)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getLen()
+
+
 def sniff_json_layout(spark: SparkSession, path: str) -> str:
     """`array` when the first non-blank character of the file is `[`, else `lines`.
 
@@ -70,15 +79,19 @@ def read_events_json(spark: SparkSession, path: str, layout: str | None = None)
     names one for all.  `user_id` may be a JSON number or string; both read as the same text.
     JSON lines split across tasks; a single JSON array is one record and cannot be split, so
     large logs should be delivered as lines.
+
+    An array is read as one long line of UTF-8 text. Spark's multi-line reader opens the file anew
+    for every number that it reads as text, so only arrays too long for a line go to it.
     """
     if layout not in (None, "array", "lines"):
         raise ValueError(f"unknown JSON layout {layout!r}")
     files: dict[str, list[str]] = {}
     for file in _data_files(spark, path):
-        files.setdefault(layout or sniff_json_layout(spark, file), []).append(file)
-    reader = spark.read.schema(EVENT_JSON_SCHEMA).option("mode", "FAILFAST")
-    parts = [reader.option("multiLine", kind == "array").json(paths) for kind, paths in files.items()]
-    return reduce(DataFrame.union, parts)
+        kind = layout or sniff_json_layout(spark, file)
+        files.setdefault("long array" if kind == "array" and _size(spark, file) >= _LINE_BYTES else kind, []).append(file)
+    options = {"lines": {}, "array": {"lineSep": _NO_JSON}, "long array": {"multiLine": True}}
+    read = lambda kind: spark.read.schema(EVENT_JSON_SCHEMA).options(mode="FAILFAST", **options[kind]).json(files[kind])
+    return reduce(DataFrame.union, [read(kind) for kind in files])
 
 
 def read_users_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -43,6 +43,19 @@ def test_both_layouts_read_alike(spark):
     assert [r[1] for r in a] == ["1001", "1002", None, "1003"]
 
 
+def test_array_is_read_once(spark, tmp_path):
+    # made-up events; each number read as text once cost a read of its own
+    events = [{"event_id": f"e{i}", "user_id": 1000 + i if i else 1000.50} for i in range(3000)]
+    path = tmp_path / "a.json"
+    path.write_text(json.dumps(events, indent=1))
+    statistics = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
+    read = lambda: sum(s.getBytesRead() for s in statistics() if s.getScheme() == "file")
+    before = read()
+    ids = {r["event_id"]: r["user_id"] for r in read_events_json(spark, str(tmp_path)).collect()}
+    assert ids == {"e0": "1000.5"} | {f"e{i}": str(1000 + i) for i in range(1, 3000)}
+    assert read() - before < 2 * path.stat().st_size
+
+
 def test_malformed_json_fails(spark):
     folder = _write(tempfile.mkdtemp(prefix="bad-"), "a.json", '{"event_id": "e1"}\n{"event_id": \n')
     with pytest.raises((PySparkException, Py4JJavaError)):
