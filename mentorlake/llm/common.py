@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentorlake.session import new_run_dir
+from mentorlake.session import new_run_dir, shuffles_removed
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -28,11 +28,13 @@ def use_small_batches(spark: SparkSession, rows: int = 2000) -> None:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written once as Parquet in the cluster's shared folder and read back.
 
-    Cuts the lineage: a lost executor costs a task of the reader, not the work before it.
+    Cuts the lineage: a lost executor costs a task of the reader, not the work before it. The write's
+    shuffle files go with its end; Spark would keep them until the driver happens to collect garbage.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

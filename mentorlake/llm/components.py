@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentorlake.session import ensure_checkpoint_dir
+from mentorlake.session import ensure_checkpoint_dir, shuffles_removed
 
 
 def _state(links: DataFrame) -> tuple:
@@ -25,6 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself, count as no link; nodes without any link are not returned.
     """
     ensure_checkpoint_dir(edges.sparkSession)
+    with shuffles_removed(edges.sparkSession):
+        links = _stars(edges)
+    roots = links.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
+    return links.select(F.col("child").alias("node"), F.col("parent").alias("component")).union(roots)
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """(child, parent) with the least node of its component as every child's parent, checkpointed."""
     links = (
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
@@ -62,5 +70,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before, state = state, _state(links)
         if state == before:
             break
-    roots = links.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
-    return links.select(F.col("child").alias("node"), F.col("parent").alias("component")).union(roots)
+    return links
